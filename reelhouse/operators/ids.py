@@ -115,3 +115,11 @@ def dense_rank_by(df: DataFrame, value_col: str, rank_col: str = "rank") -> Data
     values = df.select(value_col).distinct()
     ranked = number_rows(values, [F.col(value_col).asc_nulls_last()], rank_col)
     return df.join(ranked, df[value_col].eqNullSafe(ranked[value_col])).drop(ranked[value_col])
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` inside the session's shared checkpoint folder."""
+    import uuid
+
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/reelhouse-{job}/{uuid.uuid4().hex}"
