@@ -116,3 +116,37 @@ def write_load(outcome: DataFrame, out_dir: str, table: str, batch_id: str, acce
     put(stored.filter(F.col("reject_reason").isNull()).select(*accepted_cols), f"{base}/{table}")
     put(stored.filter(F.col("reject_reason").isNotNull()).drop("load_batch"), f"{base}/{table}_rejects")
     return stored.drop("load_batch")
+
+
+def append_with_ids(rows: DataFrame, target: DataFrame, target_id: str, order_by: Sequence[str]) -> DataFrame:
+    """Rows numbered after the largest id of ``target`` in ``order_by`` order, ready to append.
+
+    Used for multi-row inserts of dimension members (seeding), where every row
+    is valid; the id column comes first, the other columns follow as given.
+    """
+    start = F.coalesce(target.agg(F.max(target_id)).scalar(), F.lit(0))
+    numbered = number_rows(rows, order_by, target_id, start)
+    return numbered.select(target_id, *[c for c in rows.columns if c != target_id])
+
+
+def seed_table(batches: Sequence[DataFrame], table_path: str, schema, target_id: str, order_by: Sequence[str]) -> DataFrame:
+    """Append each batch in turn to the table at ``table_path``, ids continuing across batches.
+
+    Each batch is materialised before it is appended to the table it reads its
+    starting id from.  Returns the table as written.
+    """
+    spark = batches[0].sparkSession
+    for batch in batches:
+        current = _read_or_empty(spark, table_path, schema)
+        numbered = append_with_ids(batch, current, target_id, order_by).checkpoint(eager=True)
+        numbered.select(*[f.name for f in schema.fields]).write.mode("append").parquet(table_path)
+    return _read_or_empty(spark, table_path, schema)
+
+
+def _read_or_empty(spark, path: str, schema) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise

@@ -291,8 +291,7 @@ def gate_downloads(db: Tables, batch: DataFrame, rules: Sequence[Rule] | None =
         ids = violations(scoped, rule).select("download_episode_id").distinct().withColumn("_pos", F.lit(i))
         hits = ids if hits is None else hits.unionByName(ids)
     first = hits.groupBy("download_episode_id").agg(F.min("_pos").alias("_pos"))
-    names = F.element_at(F.array(*[F.lit(r.name) for r in rules]), F.col("_pos") + 1)
-    return batch.join(first, "download_episode_id", "left").withColumn("rejected_by", names).drop("_pos")
+    return batch.join(first, "download_episode_id", "left").withColumn("rejected_by", _rule_name(rules)).drop("_pos")
 
 
 def enforce_download_rules(
@@ -336,8 +335,15 @@ def enforce_rules_as_written(db: Tables, host: str, batch: DataFrame, rules: Seq
         tagged = every.withColumn("_pos", F.lit(i))
         hits = tagged if hits is None else hits.unionByName(tagged)
     first = hits.groupBy(key).agg(F.min("_pos").alias("_pos"))
-    names = F.element_at(F.array(*[F.lit(r.name) for r in hosted]), F.col("_pos") + 1)
-    return batch.join(first, key, "left").withColumn("rejected_by", names).drop("_pos")
+    return batch.join(first, key, "left").withColumn("rejected_by", _rule_name(hosted)).drop("_pos")
+
+
+def _rule_name(rules: Sequence[Rule]) -> Column:
+    """The name of the rule at position ``_pos``; null when no rule matched."""
+    name = F.lit(None).cast("string")
+    for i, rule in reversed(list(enumerate(rules))):
+        name = F.when(F.col("_pos") == i, F.lit(rule.name)).otherwise(name)
+    return name
 
 
 # ----------------------------------------------------------------------------
