@@ -214,6 +214,31 @@ def rank_series_by_runtime(db: Tables, mode: str = "as_written") -> DataFrame:
     return ranked.select("series_id", "ranking", "series_name")
 
 
+def monthly_platform_downloads(db: Tables) -> DataFrame:
+    """Downloads and distinct viewers per platform and calendar month, for trend reports.
+
+    Only downloads whose whole chain exists count.  The fact is reduced to one
+    row per (platform, month, membership) with a map-side partial count before
+    it meets the membership side, so the membership join sees far fewer rows
+    than there are downloads.
+    """
+    from reelhouse.plans.paths import listings, members
+
+    per_membership = (
+        db.download_episode.select("platform_episode_id", "membership_id", "download_date_time")
+        .join(listings(db).select("platform_episode_id", "platform_id"), "platform_episode_id")
+        .groupBy("platform_id", F.trunc(F.to_date("download_date_time"), "month").alias("month"), "membership_id")
+        .agg(F.count("*").alias("n"))
+    )
+    return (
+        per_membership.join(members(db).select("membership_id", "customer_id"), "membership_id")
+        .groupBy("platform_id", "month")
+        .agg(F.sum("n").cast("long").alias("downloads"), F.countDistinct("customer_id").cast("long").alias("viewers"))
+        .join(db.tv_platform.select("platform_id", "platform_name"), "platform_id")
+        .select("platform_id", "platform_name", "month", "downloads", "viewers")
+    )
+
+
 # ----------------------------------------------------------------------------
 # Jobs over a folder of tables.
 
@@ -262,6 +287,10 @@ def rank_series_by_runtime_intended_job(spark: SparkSession, root: str) -> DataF
     return rank_series_by_runtime(open_tables(spark, root), mode="intended")
 
 
+def monthly_platform_downloads_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_platform_downloads(open_tables(spark, root))
+
+
 # ----------------------------------------------------------------------------
 # The same reports in DuckDB SQL over views named like the tables; tests
 # compare each report with its statement.
@@ -393,3 +422,10 @@ FROM (
   GROUP BY s.series_id, s.series_name
 )
 """
+
+MONTHLY_PLATFORM_DOWNLOADS_SQL = f"""
+SELECT p.platform_id, p.platform_name, CAST(date_trunc('month', d.download_date_time) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS downloads, CAST(count(DISTINCT v.customer_id) AS BIGINT) AS viewers
+{_VIEWING_FROM}
+GROUP BY p.platform_id, p.platform_name, CAST(date_trunc('month', d.download_date_time) AS DATE)
+"""

@@ -19,6 +19,7 @@ CASES = [
     (R.rank_languages_by_episodes_job, R.RANK_LANGUAGES_BY_EPISODES_SQL),
     (R.rank_series_by_runtime_job, R.RANK_SERIES_BY_RUNTIME_SQL),
     (R.rank_series_by_runtime_intended_job, R.RANK_SERIES_BY_RUNTIME_INTENDED_SQL),
+    (R.monthly_platform_downloads_job, R.MONTHLY_PLATFORM_DOWNLOADS_SQL),
 ]
 
 
