@@ -123,3 +123,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/reelhouse-{job}/{uuid.uuid4().hex}"
+
+
+def rank_by(df: DataFrame, value_col: str, rank_col: str = "rank") -> DataFrame:
+    """Rank (1 = smallest; ties share; gaps follow) of ``value_col`` over all rows.
+
+    Rows are numbered in value order by ``number_rows``; a value's rank is the
+    smallest number among its rows, found by a grouped minimum and joined back.
+    Nulls rank last.  No stage holds every row.
+    """
+    numbered = number_rows(df, [F.col(value_col).asc_nulls_last()], "_rh_rownum")
+    firsts = numbered.groupBy(value_col).agg(F.min("_rh_rownum").alias(rank_col))
+    return numbered.join(firsts, numbered[value_col].eqNullSafe(firsts[value_col])).drop(
+        firsts[value_col]
+    ).drop("_rh_rownum")

@@ -93,13 +93,33 @@ def load(batch: DataFrame, spec: LoadSpec, target: DataFrame, new_id: str) -> Da
     return numbered.unionByName(rejected)
 
 
-def write_load(outcome: DataFrame, out_dir: str, table: str, batch_id: str, accepted_cols: Sequence[str]) -> DataFrame:
+class BatchRejected(ValueError):
+    """An all-or-nothing load found rejected rows; nothing was written."""
+
+
+def write_load(
+    outcome: DataFrame,
+    out_dir: str,
+    table: str,
+    batch_id: str,
+    accepted_cols: Sequence[str],
+    on_error: str = "quarantine",
+) -> DataFrame:
     """Store a load's outcome; append accepted rows to ``table`` and rejects aside.
 
+    ``on_error="quarantine"`` writes the accepted rows and keeps the rejected
+    ones in ``<table>_rejects``; ``on_error="abort"`` writes nothing at all when
+    any row is rejected and raises ``BatchRejected`` (the check reads one row).
     Each write replaces only the partition of ``batch_id`` (dynamic partition
     overwrite), so a rerun of the same batch is idempotent.  Returns the stored
     outcome, read back, so callers see exactly what was written.
     """
+    if on_error not in ("quarantine", "abort"):
+        raise ValueError(f"on_error must be 'quarantine' or 'abort', not {on_error!r}")
+    if on_error == "abort":
+        first = outcome.filter(F.col("reject_reason").isNotNull()).select("seq", "reject_reason").limit(1).collect()
+        if first:
+            raise BatchRejected(f"batch {batch_id} refused: seq {first[0].seq} {first[0].reject_reason}")
     base = out_dir.rstrip("/")
 
     def put(df: DataFrame, path: str) -> None:

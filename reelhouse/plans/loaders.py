@@ -148,7 +148,8 @@ TABLE_COLUMNS = {
 }
 
 
-def store(outcome: DataFrame, table: str, out_dir: str, batch_id: str) -> DataFrame:
-    """Write a loader's outcome: accepted rows to ``table``, rejects aside; idempotent per batch."""
+def store(outcome: DataFrame, table: str, out_dir: str, batch_id: str, on_error: str = "quarantine") -> DataFrame:
+    """Write a loader's outcome: accepted rows to ``table``, rejects aside (or, with
+    ``on_error="abort"``, nothing when any row is rejected); idempotent per batch."""
     columns = [F.col(c[0]).alias(c[1]) if isinstance(c, tuple) else F.col(c) for c in TABLE_COLUMNS[table]]
-    return write_load(outcome, out_dir, table, batch_id, columns)
+    return write_load(outcome, out_dir, table, batch_id, columns, on_error)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import age_cutoff, as_midnight
@@ -169,10 +169,12 @@ def person_platform_credits(
 def rank_languages_by_episodes(db: Tables) -> DataFrame:
     """Rank language names by episode count, ascending (1 = fewest), gaps after ties.
 
-    Grouped by the name as stored.  The window runs over one row per language
-    name, a set bounded by the number of languages, after a partial+final
-    aggregation of the episode join.
+    Grouped by the name as stored, after a partial+final aggregation of the
+    episode join.  The rank comes from the distributed ranker, so no stage holds
+    every group even if the language list grows.
     """
+    from reelhouse.operators.ids import rank_by
+
     counts = (
         db.tv_episode.select("series_id")
         .join(db.tv_series.select("series_id", "language_id"), "series_id")
@@ -180,9 +182,7 @@ def rank_languages_by_episodes(db: Tables) -> DataFrame:
         .groupBy("language_name")
         .agg(F.count("*").alias("n"))
     )
-    return counts.select(
-        F.rank().over(Window.orderBy("n")).cast("long").alias("rank"), "language_name"
-    )
+    return rank_by(counts, "n", "rank").select(F.col("rank").cast("long"), "language_name")
 
 
 def rank_series_by_runtime(db: Tables, mode: str = "as_written") -> DataFrame:

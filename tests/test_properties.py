@@ -68,3 +68,14 @@ def test_resolve_matches_brute_force(spark, dim, probes):
         else:
             want[seq] = (None, "missing")
     assert got == want
+
+
+@SETTINGS
+@given(values=st.lists(st.integers(0, 4), min_size=1, max_size=30))
+def test_rank_matches_brute_force(spark, values):
+    from reelhouse.operators.ids import rank_by
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v int")
+    got = {r.i: r.rank for r in rank_by(df, "v", "rank").collect()}
+    want = {i: 1 + sum(1 for w in values if w < v) for i, v in enumerate(values)}
+    assert got == want
