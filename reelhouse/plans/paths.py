@@ -159,13 +159,3 @@ def per_viewer(db: Tables, counts: DataFrame, column: str = "n") -> DataFrame:
         )
     )
 
-
-def same_for_every_viewer(db: Tables, value: DataFrame, column: str = "n") -> DataFrame:
-    """Every viewer row carrying one global value (a one-row DataFrame).
-
-    The global value is a single row, so the broadcast is bounded by
-    construction; the viewer table streams past it without a shuffle.
-    """
-    return db.viewer.select("customer_id").crossJoin(F.broadcast(value)).select(
-        "customer_id", F.coalesce(F.col(column), F.lit(0)).cast("long").alias(column)
-    )

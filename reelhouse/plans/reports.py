@@ -3,8 +3,9 @@
 Each report is a function of a ``Tables`` data set returning a DataFrame, with
 a ``*_job(spark, root)`` twin that opens the tables under ``root``.  Reports
 keep bag semantics: a repeated download, credit or tag gives a repeated row.
-Most reports exist in two modes: ``as_written`` reproduces what the original
-report computes, ``intended`` computes what its description promises.
+Most reports exist in two modes: ``as_written`` computes the report exactly as
+it is defined, slips included, so existing numbers stay comparable;
+``intended`` computes what its description promises.
 """
 
 from __future__ import annotations

@@ -13,8 +13,9 @@ set and evaluates each set once with one ``count_if`` per rule, so auditing
 fifteen rules costs four passes, and the row-multiplying genre join is kept
 apart from the plain download pass.
 
-Each rule has two modes: ``as_written`` reproduces what the original check
-computes; ``intended`` what its name and comment promise.
+Each rule has two modes: ``as_written`` computes the check exactly as it is
+defined, slips included, so existing results stay comparable; ``intended``
+computes what its name and description promise.
 """
 
 from __future__ import annotations

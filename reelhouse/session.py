@@ -8,7 +8,12 @@ jobs rely on, for local runs and tests:
 * broadcast only below a size threshold that Spark measures, never by hint on
   tables that grow with the data;
 * the UI off (no listening port);
-* UTC session zone, so nothing depends on the machine's clock zone.
+* UTC session zone, so nothing depends on the machine's clock zone;
+* shuffle partitions sized by adaptive coalescing toward 128 MB each (on a
+  cluster set ``spark.sql.shuffle.partitions`` high, e.g. total shuffle bytes
+  / 128 MB, and let coalescing merge small ones); scan splits of 256 MB;
+* Arrow batches of at most 1,000 rows, since a row of the page table carries a
+  whole HTML page.
 """
 
 from __future__ import annotations
@@ -23,6 +28,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 
