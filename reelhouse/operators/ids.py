@@ -137,3 +137,32 @@ def rank_by(df: DataFrame, value_col: str, rank_col: str = "rank") -> DataFrame:
     return numbered.join(firsts, numbered[value_col].eqNullSafe(firsts[value_col])).drop(
         firsts[value_col]
     ).drop("_rh_rownum")
+
+
+def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max") -> DataFrame:
+    """Add the largest ``value_col`` among rows with a smaller ``order_col`` (null if none).
+
+    A running maximum over the whole table without a one-task window: rows are
+    range-partitioned on the order and checkpointed with their partition number,
+    each partition's maximum is carried forward over the small per-partition
+    table (one row per partition), and inside a partition a range frame takes
+    the maximum of strictly smaller order values.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(order_col)
+        .withColumn("_rh_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    per_part = ranged.groupBy("_rh_part").agg(F.max(value_col).alias("_rh_pmax"))
+    carried = per_part.select(
+        "_rh_part",
+        F.max("_rh_pmax").over(Window.orderBy("_rh_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_rh_carry"),
+    )
+    inside = Window.partitionBy("_rh_part").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("_rh_local", F.max(value_col).over(inside))
+        .join(F.broadcast(carried), "_rh_part")
+        .withColumn(out_col, F.greatest("_rh_local", "_rh_carry"))
+        .drop("_rh_part", "_rh_local", "_rh_carry")
+    )
