@@ -21,7 +21,8 @@ def late_downloads(db: Tables) -> DataFrame:
     download whose time is before the latest time among downloads with smaller ids."""
     rows = db.download_episode.select("download_episode_id", "download_date_time")
     marked = prior_max(rows, "download_episode_id", "download_date_time", "high_water_mark")
-    late = (F.unix_micros(F.col("high_water_mark").cast("timestamp")) - F.unix_micros(F.col("download_date_time").cast("timestamp"))) / 1e6
+    # Zone-free difference of two zone-free times, so no session zone or DST shift enters.
+    late = F.timestamp_diff("MICROSECOND", F.col("download_date_time"), F.col("high_water_mark")) / 1e6
     return marked.filter(F.col("high_water_mark") > F.col("download_date_time")).select(
         "download_episode_id", "download_date_time", "high_water_mark", late.alias("late_seconds")
     )
