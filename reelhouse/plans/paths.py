@@ -75,13 +75,15 @@ def viewing(
     listing_filter: Column | None = None,
     member_filter: Column | None = None,
     genre: str | None = None,
+    listing_side: DataFrame | None = None,
 ) -> DataFrame:
     """One row per download (per matching tag when a genre is named) with its chain.
 
     The fact keeps only the columns a query uses: Catalyst prunes the Parquet
-    scan to them and pushes each filter to the side it names.
+    scan to them and pushes each filter to the side it names.  ``listing_side``
+    replaces ``listings(db)``, e.g. with per-listing weights already attached.
     """
-    lst = listings(db)
+    lst = listings(db) if listing_side is None else listing_side
     if listing_filter is not None:
         lst = lst.filter(listing_filter)
     if genre is not None:

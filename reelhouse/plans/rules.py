@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import age_cutoff, as_midnight, as_of_literal, clock_seconds, seconds_of_day
 from reelhouse.functions.names import name_eq, name_in
-from reelhouse.plans.paths import genre_tags, members, viewing
+from reelhouse.plans.paths import genre_tags, listings, members, viewing
 from reelhouse.sources.tables import Tables, open_tables
 
 VIEWING_IDS = ["download_episode_id", "customer_id"]
@@ -236,35 +236,62 @@ def default_rules() -> list[Rule]:
 def audit_rules(db: Tables, rules: Sequence[Rule] | None = None) -> DataFrame:
     """One row per rule: rule, mode, violated, violations.
 
-    Rules sharing a row set (and genre) are counted in one aggregation; the
-    per-set results are one row each and are unioned.
+    All download-path rules are counted in one pass over the fact: a rule over
+    the per-tag row set counts each matching download once per matching tag of
+    its episode, so it adds that tag count (attached to the listing side before
+    the fact join) instead of multiplying rows.  This holds because those rules'
+    predicates read no tag column.  Cast and membership rules get one
+    aggregation per row set.  Each pass yields one row; the rows are unioned.
     """
     rules = list(rules or default_rules())
+    parts = []
+    download_rules = [r for r in rules if r.row_set in ("viewing", "viewing_genre")]
+    if download_rules:
+        genres = sorted({r.genre for r in download_rules if r.row_set == "viewing_genre"})
+        side = listings(db)
+        for k, g in enumerate(genres):
+            weight = genre_tags(db, g).groupBy("episode_id").agg(F.count("*").alias(f"_gw{k}"))
+            side = side.join(weight, "episode_id", "left")
+        rows = viewing(db, listing_side=side)
+        terms = []
+        for i, r in enumerate(download_rules):
+            if r.row_set == "viewing":
+                terms.append(F.count_if(r.predicate()).alias(f"c{i}"))
+            else:
+                w = F.coalesce(F.col(f"_gw{genres.index(r.genre)}"), F.lit(0))
+                terms.append(F.coalesce(F.sum(F.when(r.predicate(), w)), F.lit(0)).alias(f"c{i}"))
+        parts.append(_stack_counts(rows.agg(*terms), download_rules))
     groups: dict[tuple, list[Rule]] = {}
     for r in rules:
-        groups.setdefault((r.row_set, r.genre, r.genre_on), []).append(r)
-    parts = []
-    for (_, _, _), members_ in groups.items():
-        rows = row_set(db, members_[0])
-        counts = rows.agg(*[F.count_if(r.predicate()).alias(f"c{i}") for i, r in enumerate(members_)])
-        stack = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(r.name).alias("rule"), F.lit(r.mode).alias("mode"),
-                        F.col(f"c{i}").cast("long").alias("violations"),
-                    )
-                    for i, r in enumerate(members_)
-                ]
-            )
+        if r not in download_rules:
+            groups.setdefault((r.row_set, r.genre, r.genre_on), []).append(r)
+    for members_ in groups.values():
+        counts = row_set(db, members_[0]).agg(
+            *[F.count_if(r.predicate()).alias(f"c{i}") for i, r in enumerate(members_)]
         )
-        parts.append(counts.select(stack.alias("r")).select("r.*"))
+        parts.append(_stack_counts(counts, members_))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("rule", "mode", (F.col("violations") > 0).alias("violated"), "violations")
 
 
+def _stack_counts(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One-row counts c0, c1, ... to one row per rule."""
+    stack = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(r.name).alias("rule"), F.lit(r.mode).alias("mode"),
+                    F.col(f"c{i}").cast("long").alias("violations"),
+                )
+                for i, r in enumerate(rules)
+            ]
+        )
+    )
+    return counts.select(stack.alias("r")).select("r.*")
+
+
 def intended_download_rules() -> list[Rule]:
     """The six download rules in their intended form, in gating order."""
     return [
