@@ -394,12 +394,15 @@ approx_genre_audience_job = _job(approx_genre_audience)
 
 
 def viewer_computed_columns_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The viewer table with its computed columns; written to ``out`` when given."""
+    """Write the viewer table with its computed columns (to ``out``, or a new run
+    folder under the session's checkpoint folder) and return what was written."""
+    from reelhouse.operators.ids import run_folder
+
     db = open_tables(spark, root)
     result = db.viewer.join(viewer_computed_columns(db), "customer_id")
-    if out is not None:
-        result.write.mode("overwrite").parquet(out)
-        result = spark.read.parquet(out)
+    out = out or f"{run_folder(spark, 'viewer-computed')}/viewer"
+    result.write.mode("overwrite").parquet(out)
+    result = spark.read.parquet(out)
     return result.select(
         "customer_id", "platform_downloads", "texas_downloads", "series_downloads",
         "language_downloads", "horror_downloads",
