@@ -8,10 +8,11 @@ Every rule is a predicate over one of four row sets:
 * ``membership``: one row per membership with its viewer.
 
 A rule's violations are the rows of its set that satisfy its predicate,
-projected to the ids along the path.  ``audit_rules`` groups the rules by row
-set and evaluates each set once with one ``count_if`` per rule, so auditing
-fifteen rules costs four passes, and the row-multiplying genre join is kept
-apart from the plain download pass.
+projected to the ids along the path.  ``audit_rules`` counts every rule
+without listing its rows: all download rules in one pass over the fact (a
+per-tag rule adds its episode's matching-tag count instead of multiplying
+rows), the cast and membership rules in one pass each, so auditing fifteen
+rules costs three passes.
 
 Each rule has two modes: ``as_written`` computes the check exactly as it is
 defined, slips included, so existing results stay comparable; ``intended``

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from reelhouse.operators.loading import BatchRejected
 from reelhouse.plans import loaders as L
@@ -66,3 +68,41 @@ def test_abort_writes_nothing(spark, scratch_dir):
     with pytest.raises(BatchRejected):
         L.store(outcome, "tv_episode", out, "b1", on_error="abort")
     assert not os.path.exists(out)
+
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["A", "B", None]), st.sampled_from(["Harbor Lights", "twin", "Nowhere", None])),
+        max_size=25,
+    )
+)
+def test_every_row_once_and_ids_dense_in_seq_order(spark, rows):
+    batch = spark.createDataFrame(
+        [(i + 1, name, "o", 30, None, series) for i, (name, series) in enumerate(rows)],
+        "seq long, episode_name string, episode_overview string, episode_runtime int,"
+        " broadcast_date date, series_name string",
+    )
+    out = {r.seq: r for r in L.load_episodes(_db(spark), batch).collect()}
+    assert sorted(out) == list(range(1, len(rows) + 1))
+    next_id = 41
+    for seq in sorted(out):
+        name, series = rows[seq - 1]
+        key = None if series is None else series.rstrip(" ").lower()
+        if name is None:
+            want = "null:episode_name"
+        elif series is None:
+            want = "null:series_name"
+        elif key == "twin":
+            want = "ambiguous:series"
+        elif key != "harbor lights":
+            want = "unknown:series"
+        else:
+            want = None
+        assert out[seq].reject_reason == want
+        if want is None:
+            assert out[seq].new_episode_id == next_id
+            next_id += 1
+        else:
+            assert out[seq].new_episode_id is None
