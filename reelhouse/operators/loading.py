@@ -18,7 +18,7 @@ replaces its partition instead of appending it twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -83,9 +83,31 @@ def validate(batch: DataFrame, spec: LoadSpec) -> DataFrame:
     return out
 
 
-def load(batch: DataFrame, spec: LoadSpec, target: DataFrame, new_id: str) -> DataFrame:
-    """Every batch row with ``new_id`` (accepted) or ``reject_reason`` (rejected)."""
+def load(
+    batch: DataFrame,
+    spec: LoadSpec,
+    target: DataFrame,
+    new_id: str,
+    rule_check: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Every batch row with ``new_id`` (accepted) or ``reject_reason`` (rejected).
+
+    ``rule_check`` receives the rows that passed validation and returns
+    (seq, rule_reason) for those a business rule refuses; they are rejected
+    with that reason before ids are assigned, so they use up no ids.
+    """
     checked = validate(batch, spec)
+    if rule_check is not None:
+        refused = rule_check(checked.filter(F.col("reject_reason").isNull())).groupBy("seq").agg(
+            F.min("rule_reason").alias("_rule_reason")
+        )
+        checked = (
+            checked.join(refused, "seq", "left")
+            .withColumn("reject_reason", F.coalesce("reject_reason", "_rule_reason"))
+            .drop("_rule_reason")
+        )
+        for lk in spec.lookups:
+            checked = checked.withColumn(lk.out, F.when(F.col("reject_reason").isNull(), F.col(lk.out)))
     accepted = checked.filter(F.col("reject_reason").isNull())
     rejected = checked.filter(F.col("reject_reason").isNotNull()).withColumn(new_id, F.lit(None).cast("long"))
     start = F.coalesce(target.agg(F.max(spec.target_id)).scalar(), F.lit(0))

@@ -64,9 +64,13 @@ def load_viewers(db: Tables, batch: DataFrame) -> DataFrame:
     return load(batch, spec, db.viewer, "new_customer_id")
 
 
-def load_memberships(db: Tables, batch: DataFrame) -> DataFrame:
+def load_memberships(db: Tables, batch: DataFrame, rules=None) -> DataFrame:
     """Memberships named by customer (first, last, birth date); an end date is required
-    and date order is not checked."""
+    and date order is not checked.
+
+    ``rules`` (membership-row rules, e.g. ``rules.membership_min_age(mode="intended")``)
+    refuse new memberships that would break them, reason ``rule:<name>``.
+    """
     spec = LoadSpec(
         target_id="membership_id",
         required=[
@@ -76,7 +80,24 @@ def load_memberships(db: Tables, batch: DataFrame) -> DataFrame:
         cuts={"cust_fname": 30, "cust_lname": 30, "membership_name": 50, "membership_descr": 150},
         lookups=[_lookup(db, "customer", "customer_id")],
     )
-    return load(batch, spec, db.membership, "new_membership_id")
+    check = None
+    if rules:
+        def check(valid: DataFrame) -> DataFrame:
+            from reelhouse.plans.rules import violations
+
+            candidates = valid.select(
+                F.col("seq").alias("membership_id"), "customer_id", "begin_date", "end_date",
+                "membership_name", "membership_descr", "membership_price",
+            )
+            scoped = db.with_table("membership", candidates)
+            refused = None
+            for rule in rules:
+                hits = violations(scoped, rule).select(
+                    F.col("membership_id").alias("seq"), F.lit(f"rule:{rule.name}").alias("rule_reason")
+                )
+                refused = hits if refused is None else refused.unionByName(hits)
+            return refused
+    return load(batch, spec, db.membership, "new_membership_id", check)
 
 
 def load_series(db: Tables, batch: DataFrame) -> DataFrame:

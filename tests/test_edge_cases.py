@@ -145,3 +145,22 @@ def test_broken_check_refuses_every_new_host_row(db, spark):
     clean = [R.platform_territory(mode="as_written")]
     got = _rows(R.enforce_rules_as_written(db, "tv_platform", new_platforms, clean).select("platform_id", "rejected_by"))
     assert got == [(3, None), (4, None)]
+
+
+def test_membership_rule_refuses_new_membership_before_ids(db, spark):
+    batch = spark.createDataFrame(
+        [
+            (1, "Tex", "As", dt.date(1990, 1, 1), "Basic", "d", 4.99, dt.date(2024, 1, 1), dt.date(2024, 6, 1)),
+            (2, "Kid", "Do", dt.date(2020, 1, 1), "Basic", "d", 4.99, dt.date(2024, 1, 1), dt.date(2024, 6, 1)),
+        ],
+        "seq long, cust_fname string, cust_lname string, cust_dob date, membership_name string,"
+        " membership_descr string, membership_price double, begin_date date, end_date date",
+    )
+    kid = spark.createDataFrame(
+        [(3, "Kid", "Do", dt.date(2020, 1, 1), "Ohio", "United States")],
+        "customer_id long, cust_fname string, cust_lname string, cust_dob date, state string, country string",
+    )
+    scoped = db.with_table("viewer", db.viewer.unionByName(kid))
+    rule = R.membership_min_age(mode="intended")
+    got = {r.seq: (r.new_membership_id, r.customer_id, r.reject_reason) for r in L.load_memberships(scoped, batch, [rule]).collect()}
+    assert got == {1: (903, 1, None), 2: (None, None, "rule:rule_membership_min_age")}
