@@ -13,7 +13,9 @@ jobs rely on, for local runs and tests:
   cluster set ``spark.sql.shuffle.partitions`` high, e.g. total shuffle bytes
   / 128 MB, and let coalescing merge small ones); scan splits of 256 MB;
 * Arrow batches of at most 1,000 rows, since a row of the page table carries a
-  whole HTML page.
+  whole HTML page;
+* checkpoint files removed once nothing references them (id assignment
+  checkpoints the rows it numbers).
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -164,3 +164,22 @@ def test_membership_rule_refuses_new_membership_before_ids(db, spark):
     rule = R.membership_min_age(mode="intended")
     got = {r.seq: (r.new_membership_id, r.customer_id, r.reject_reason) for r in L.load_memberships(scoped, batch, [rule]).collect()}
     assert got == {1: (903, 1, None), 2: (None, None, "rule:rule_membership_min_age")}
+
+
+def test_survey_responses_of_short_closed_memberships(db, spark):
+    # Made-up survey responses: viewer 2's closed membership lasted five years, viewer 1 has none closed.
+    responses = spark.createDataFrame(
+        [(1, 1, 5, "Weekly"), (2, 2, 5, "Daily")],
+        "customer_survey_response_id long, customer_id long, survey_question_id long, response string",
+    )
+    assert _rows(R.survey_tenure_responses(db, responses, state="WA")) == []
+    short = db.with_table(
+        "membership",
+        db.membership.unionByName(
+            spark.createDataFrame(
+                [(904, 2, "Trial", dt.date(2023, 1, 1), dt.date(2023, 6, 1))],
+                "membership_id long, customer_id long, membership_name string, begin_date date, end_date date",
+            )
+        ),
+    )
+    assert _rows(R.survey_tenure_responses(short, responses, state="WA")) == [(2, 2, 5, "Daily")]
