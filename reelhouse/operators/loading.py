@@ -46,6 +46,7 @@ class LoadSpec:
     cuts: dict[str, int] = field(default_factory=dict)
     pads: dict[str, int] = field(default_factory=dict)
     lookups: Sequence[Lookup] = ()
+    labels: dict[str, str] = field(default_factory=dict)
 
 
 def fit_text(batch: DataFrame, cuts: dict[str, int], pads: dict[str, int]) -> DataFrame:
@@ -58,18 +59,24 @@ def fit_text(batch: DataFrame, cuts: dict[str, int], pads: dict[str, int]) -> Da
     return out
 
 
-def first_null_reason(required: Sequence[str]) -> Column:
-    """'null:<field>' for the first required field that is null, else null."""
+def first_null_reason(required: Sequence[str], labels: dict[str, str] | None = None) -> Column:
+    """'null:<field>' for the first required field that is null, else null.
+
+    ``labels`` names a field in the reason when its column name differs (a
+    batch column ``cust_fname`` reported as the field ``fname``).
+    """
+    labels = labels or {}
     reason = F.lit(None).cast("string")
     for column in reversed(list(required)):
-        reason = F.when(F.col(column).isNull(), F.lit(f"null:{column}")).otherwise(reason)
+        label = labels.get(column, column)
+        reason = F.when(F.col(column).isNull(), F.lit(f"null:{label}")).otherwise(reason)
     return reason
 
 
 def validate(batch: DataFrame, spec: LoadSpec) -> DataFrame:
     """Fitted batch with resolved parent ids and ``reject_reason`` (no ids yet)."""
     out = fit_text(batch, spec.cuts, spec.pads)
-    reasons = [first_null_reason(spec.required)]
+    reasons = [first_null_reason(spec.required, spec.labels)]
     for i, lk in enumerate(spec.lookups):
         out = resolve(out, lk.dim, lk.keys, lk.dim_id, id_col=lk.out, status_col=f"_st{i}")
         st = F.col(f"_st{i}")

@@ -51,6 +51,9 @@ def load_languages(db: Tables, batch: DataFrame) -> DataFrame:
 
 VIEWER_FIELDS = ["cust_fname", "cust_lname", "cust_dob", "address", "state", "city", "postal_code", "country"]
 
+# The customer's name and birth date are reported by their field names in reject reasons.
+CUSTOMER_LABELS = {"cust_fname": "fname", "cust_lname": "lname", "cust_dob": "dob"}
+
 
 def load_viewers(db: Tables, batch: DataFrame) -> DataFrame:
     """Customers: names cut to 30, address, state, city, country to 50, postal code
@@ -60,6 +63,7 @@ def load_viewers(db: Tables, batch: DataFrame) -> DataFrame:
         required=VIEWER_FIELDS,
         cuts={"cust_fname": 30, "cust_lname": 30, "address": 50, "state": 50, "city": 50, "country": 50},
         pads={"postal_code": 9},
+        labels=CUSTOMER_LABELS,
     )
     return load(batch, spec, db.viewer, "new_customer_id")
 
@@ -79,6 +83,7 @@ def load_memberships(db: Tables, batch: DataFrame, rules=None) -> DataFrame:
         ],
         cuts={"cust_fname": 30, "cust_lname": 30, "membership_name": 50, "membership_descr": 150},
         lookups=[_lookup(db, "customer", "customer_id")],
+        labels=CUSTOMER_LABELS,
     )
     check = None
     if rules:
