@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import chat, lines, pieces, sharding, token_counts
-from reelhouse.operators.ids import run_folder
+from reelhouse.llm import chat, decontamination, kneser_ney, lines, maxent, near_copies, pieces, sharding, token_counts, toxicity
+from reelhouse.operators.ids import ensure_checkpoint_dir, run_folder
 from reelhouse.sources.tables import table_path
 
 SHARDS = 24
@@ -70,3 +70,55 @@ def conversation_digests(conversations: DataFrame, tokenizer_path: str) -> DataF
         F.sha2(trained, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def fold(parts: int) -> Column:
+    """The part that a document belongs to, by the CRC-32 of its id as text."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(parts))
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of good text, and whether it is usual for its language."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    ensure_checkpoint_dir(spark)
+    judged = kneser_ney.judge(docs.select("doc_id", "lang", "text"), labels, kneser_ney.fit(docs, labels))
+    return judged.select("doc_id", "lang", "perplexity", "kept")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learnt from four fifths of them."""
+    docs, store = read(spark, folder, "documents"), run_folder(spark, "maxent")
+    held_out = fold(5) == 1
+    model = maxent.fit(docs.where(~held_out), store)
+    scored = maxent.score(docs, model, store, {"doc_id": F.col("doc_id"), "held_out": held_out})
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known",
+        F.lit(int(model.class_tokens.sum())).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels of three quarters of them."""
+    docs = read(spark, folder, "documents")
+    held_out = fold(4) == 2
+    net = toxicity.fit(docs.where(~held_out), read(spark, folder, "labels"))
+    scored = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), net)
+    score = F.col("toxicity")
+    return scored.select("doc_id", "held_out", score.alias("score"), (score >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat ten-word passages of the benchmark, and of which items."""
+    ensure_checkpoint_dir(spark)
+    found = decontamination.find_items(read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"))
+    n_hit = F.size("hits").cast("long")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id among its near copies."""
+    ensure_checkpoint_dir(spark)
+    return near_copies.link(read(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")

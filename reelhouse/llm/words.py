@@ -15,13 +15,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
 
@@ -37,7 +39,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_BYTE_VALUE_LOWER = _BYTE_VALUE[_LOWER]
+_BYTE_VALUE_LOWER = _BYTE_VALUE[LOWER]
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -162,3 +164,8 @@ def window_starts(word_bounds: np.ndarray, size: int) -> np.ndarray:
     for back in range(1, size):
         fits[word_bounds[1:][lengths >= back] - back] = False
     return fits
+
+
+def schema_with(docs: DataFrame, added: str) -> StructType:
+    """The columns of ``docs`` followed by those of a schema string."""
+    return StructType([*docs.schema.fields, *StructType.fromDDL(added).fields])
