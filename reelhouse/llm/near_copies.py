@@ -9,8 +9,8 @@ pass it under several such orders before their sets are compared.
 2. Tokens meet by hash and are counted.  A token in one set only can link nothing, so just
    the others return to their sets.  Most sets then have a prefix of unshared tokens and are
    done: they have no partner.
-3. Sets that share a prefix token are compared, first with one set for each token and only
-   then, where groups have not yet merged, pair by pair.  Large groups of near copies merge
+3. Sets that share a prefix token are compared, first with a few partners each and only then,
+   where groups have not yet merged, pair by pair.  Large groups of near copies merge
    early, so they never produce all their pairs; no link between groups is missed.
 
 Bulk data moves as packed arrays, one for each pair of tasks.  Sets are told apart by 64-bit
@@ -33,7 +33,8 @@ SHINGLE = 5
 PERCENT = 80
 ORDERS = 3
 FLUSH_TOKENS = 4 << 20
-STAR_ROUNDS = 4
+STAR_ROUNDS = 3
+PARTNERS = 8  # sets that each set is compared with in one round; the last step has no limit
 BROADCAST_BYTES = 48 << 20
 
 _ENTRY = np.dtype([("key", "<i8"), ("size", "<u4"), ("count", "<u4")])
@@ -245,8 +246,9 @@ def _linked(percent: int):
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs (a, b) of set keys that link."""
+    small = (sets.agg(F.sum(8 * F.size("tokens") + 64)).first()[0] or 0) <= BROADCAST_BYTES
     for side in "ab":
-        own = sets.select(*[F.col(c).alias(n) for c, n in (("set_key", side), ("size", f"size_{side}"), ("prefix", f"prefix_{side}"), ("tokens", f"tokens_{side}"))])
+        own = (F.broadcast(sets) if small else sets).select(*[F.col(c).alias(n) for c, n in (("set_key", side), ("size", f"size_{side}"), ("prefix", f"prefix_{side}"), ("tokens", f"tokens_{side}"))])
         if side == "b":
             near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
             pairs = pairs.join(own, side).where(near)
@@ -276,32 +278,45 @@ def components(links: DataFrame) -> DataFrame:
         mark = now
 
 
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether sets that share a token at these ranks can be similar enough.
+
+    What they share is at most the tokens before the rank in both, this one, and those behind
+    it in both; sets of too different sizes never link.
+    """
+    before = F.least(f"{x}.rank", f"{y}.rank")
+    behind = F.least(F.col(f"{x}.shared") - F.col(f"{x}.rank"), F.col(f"{y}.shared") - F.col(f"{y}.rank"))
+    sizes = F.col(f"{x}.size") + F.col(f"{y}.size")
+    return (100 + percent) * (before + behind) >= percent * sizes
+
+
 def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """set_key and group of every set that links with another one."""
-    tokens = sets.select("set_key", F.explode(F.slice("tokens", 1, F.col("prefix").cast("int"))).alias("token")).checkpoint()
+    own = ("set_key", "size", F.size("tokens").alias("shared"))
+    tokens = sets.select(*own, F.posexplode(F.slice("tokens", 1, F.col("prefix").cast("int"))).alias("rank", "token")).checkpoint()
     links = sets.sparkSession.createDataFrame([], "a long, b long")
     groups = links.toDF("set_key", "group")
     for turn in range(STAR_ROUNDS + 1):
         placed = tokens.join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
+        one = F.struct("set_key", "group", "size", "shared", "rank")
         #: Tokens whose sets are all in one group have nothing left to link.
         of_token = placed.groupBy("token").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"),
-            F.min_by(F.struct(F.col("set_key").alias("key"), "group"), F.xxhash64("set_key", F.lit(turn)) if turn else F.col("set_key")).alias("first"),
+            F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(one, F.xxhash64("set_key", "token", F.lit(turn))).alias("y")
         ).where("low <> high")
-        left = placed.join(of_token.select("token", "first"), "token")
         if turn < STAR_ROUNDS:
-            pairs = left.where("group <> first.group").select(F.col("first.key").alias("a"), F.col("set_key").alias("b"))
+            near = placed.select("token", one.alias("x")).join(of_token, "token").where("x.group <> y.group").where(_may_link("x", "y", percent))
+            partner = F.struct(F.xxhash64("y.set_key", F.lit(turn)), F.col("y.set_key").alias("key"))
+            some = F.slice(F.sort_array(F.collect_set(partner)), 1, PARTNERS)
+            pairs = near.groupBy(F.col("x.set_key").alias("a")).agg(some.alias("some")).select("a", F.explode("some.key").alias("b"))
         else:
-            left = left.select("token", "set_key", "group").checkpoint()
-            pairs = left.alias("x").join(left.alias("y"), "token").where("x.group < y.group").select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"))
+            left = placed.join(of_token.select("token"), "token", "left_semi").select("token", one.alias("x")).checkpoint()
+            both = left.join(left.select("token", F.col("x").alias("y")), "token").where("x.group < y.group").where(_may_link("x", "y", percent))
+            pairs = both.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = verify(pairs, sets, percent).checkpoint()
-        if found.isEmpty():
-            if turn < STAR_ROUNDS:
-                continue
-            return groups
-        links = links.union(found)
-        groups = components(links)
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = components(links)
     return groups
 
 
