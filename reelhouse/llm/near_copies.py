@@ -299,9 +299,11 @@ def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     for turn in range(STAR_ROUNDS + 1):
         placed = tokens.join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
         one = F.struct("set_key", "group", "size", "shared", "rank")
+        #: The set with the fewest tokens of its own is nearest to all its copies; later rounds vary.
+        order = F.xxhash64("set_key", "token", F.lit(turn)) if turn else F.struct(1 - F.col("shared") / F.col("size"), "set_key")
         #: Tokens whose sets are all in one group have nothing left to link.
         of_token = placed.groupBy("token").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(one, F.xxhash64("set_key", "token", F.lit(turn))).alias("y")
+            F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(one, order).alias("y")
         ).where("low <> high")
         if turn < STAR_ROUNDS:
             near = placed.select("token", one.alias("x")).join(of_token, "token").where("x.group <> y.group").where(_may_link("x", "y", percent))
