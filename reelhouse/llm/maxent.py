@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import words as W
 
-CLASSES = 64  # class 0 holds the end token alone
+CLASSES = 32  # class 0 holds the end token alone
 ROWS = 1 << 13
-TEMPLATES = 5
+TEMPLATES = 4
 SLICES = 3
 STEP_TOKENS = 4096
 RATE = 0.3
@@ -74,7 +74,7 @@ def features(t: Tokens) -> np.ndarray:
         before.append(word)
     one, two, three = before
     odd = np.uint64(0x9E3779B97F4A7C15)
-    keys = [one, two * odd, three * odd * odd, one * odd + two, one * odd * odd + three]
+    keys = [one, two * odd, one * odd + two, one * odd * odd + three]
     return np.stack([W.mix(k + np.uint64(n)) % np.uint64(ROWS) for n, k in enumerate(keys)], 1).astype(np.uint16)
 
 
