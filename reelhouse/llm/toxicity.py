@@ -251,7 +251,7 @@ def train(column: pa.Array, toxic: np.ndarray, turns: int = 12, rate: float = 0.
                 order = np.lexsort((scores, x.text))
                 pick = order[np.append(x.text[order[1:]] != x.text[order[:-1]], True)]
                 weight = np.ones(len(pick))
-            for some in np.array_split(rng.permutation(len(pick)), 1 + len(pick) // 1024):
+            for some in np.array_split(rng.permutation(len(pick)), 1 + len(pick) // 64):
                 rows = pick[some]
                 slope = (_sigmoid(net.windows(x, rows)) - truth[x.text[rows]]) * weight[some]
                 found = net.gradient(x, rows, (slope / max(1.0, weight[some].sum())).astype(np.float32))
