@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import duck_rows, sf_dir, spark_rows
+from tablehelp import duck_rows, sf_dir, spark_rows
 from reelhouse.operators.ids import prior_max
 from reelhouse.plans import arrivals as A
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import sf_dir
+from tablehelp import sf_dir
 from reelhouse.plans import metrics, quality, reports, rules
 
 JOBS = [

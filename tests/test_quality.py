@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_rows, sf_dir, spark_rows
+from tablehelp import duck_rows, sf_dir, spark_rows
 from reelhouse.plans import quality as Q
 
 CASES = [

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_rows, sf_dir, spark_rows
+from tablehelp import duck_rows, sf_dir, spark_rows
 from reelhouse.plans import rules as R
 from reelhouse.sources.tables import from_frames, open_tables
 
