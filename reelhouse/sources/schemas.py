@@ -69,6 +69,10 @@ WRITTEN_SCHEMAS: dict[str, T.StructType] = {
     "survey": _schema(("survey_id", L), ("survey_name", S), ("survey_date", TS)),
     "question_type": _schema(("question_type_id", L), ("question_type_name", S)),
     "question": _schema(("question_id", L), ("question_type_id", L), ("question_name", S)),
+    "customer_survey_response": _schema(
+        ("customer_survey_response_id", L), ("customer_id", L), ("survey_question_id", L),
+        ("survey_id", L), ("question_id", L), ("response", S),
+    ),
 }
 
 # The identity key of each table is its first column.

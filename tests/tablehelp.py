@@ -24,7 +24,7 @@ def sf_dir(name: str) -> str:
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in [*TABLE_NAMES, "survey", "question_type", "question", "customer_survey_response"]:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
