@@ -21,10 +21,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelhouse.operators.ids import number_rows
+from reelhouse.operators.ids import ensure_checkpoint_dir, number_rows
 from reelhouse.operators.resolve import KeyPart, resolve
 
 
@@ -115,6 +117,9 @@ def load(
         )
         for lk in spec.lookups:
             checked = checked.withColumn(lk.out, F.when(F.col("reject_reason").isNull(), F.col(lk.out)))
+    # Stored once: numbering samples and sorts the accepted rows, and would join them again each time.
+    ensure_checkpoint_dir(batch.sparkSession)
+    checked = checked.checkpoint()
     accepted = checked.filter(F.col("reject_reason").isNull())
     rejected = checked.filter(F.col("reject_reason").isNotNull()).withColumn(new_id, F.lit(None).cast("long"))
     start = F.coalesce(target.agg(F.max(spec.target_id)).scalar(), F.lit(0))
@@ -122,6 +127,40 @@ def load(
     return numbered.unionByName(rejected)
 
 
+def put_batch(rows: DataFrame, path: str, batch_id: str) -> None:
+    """Write ``rows`` as the partition of ``batch_id`` in the table at ``path``, replacing only that."""
+    (
+        rows.withColumn("load_batch", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_batch")
+        .parquet(path)
+    )
+
+
+def stored_batch(spark: SparkSession, path: str, batch_id: str) -> DataFrame | None:
+    """The rows that ``put_batch`` stored for ``batch_id``, or None when there are none."""
+    try:
+        rows = spark.read.parquet(path).filter(F.col("load_batch") == batch_id).drop("load_batch")
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    return None if rows.isEmpty() else rows
+
+
+def other_batches(spark: SparkSession, path: str, schema: T.StructType, batch_id: str) -> DataFrame:
+    """Rows of the table at ``path`` that batches other than ``batch_id`` loaded."""
+    partitioned = T.StructType([*schema.fields, T.StructField("load_batch", T.StringType())])
+    try:
+        rows = spark.read.schema(partitioned).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return rows.filter(~F.col("load_batch").eqNullSafe(F.lit(batch_id))).drop("load_batch")
+
+
 class BatchRejected(ValueError):
     """An all-or-nothing load found rejected rows; nothing was written."""
 
@@ -151,19 +190,10 @@ def write_load(
             raise BatchRejected(f"batch {batch_id} refused: seq {first[0].seq} {first[0].reject_reason}")
     base = out_dir.rstrip("/")
 
-    def put(df: DataFrame, path: str) -> None:
-        (
-            df.withColumn("load_batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_batch")
-            .parquet(path)
-        )
-
-    put(outcome, f"{base}/{table}_outcome")
+    put_batch(outcome, f"{base}/{table}_outcome", batch_id)
     stored = outcome.sparkSession.read.parquet(f"{base}/{table}_outcome").filter(F.col("load_batch") == batch_id)
-    put(stored.filter(F.col("reject_reason").isNull()).select(*accepted_cols), f"{base}/{table}")
-    put(stored.filter(F.col("reject_reason").isNotNull()).drop("load_batch"), f"{base}/{table}_rejects")
+    put_batch(stored.filter(F.col("reject_reason").isNull()).select(*accepted_cols), f"{base}/{table}", batch_id)
+    put_batch(stored.filter(F.col("reject_reason").isNotNull()).drop("load_batch"), f"{base}/{table}_rejects", batch_id)
     return stored.drop("load_batch")
 
 

@@ -12,11 +12,14 @@ table and rejects aside, idempotently per batch id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.loading import LoadSpec, Lookup, load, write_load
+from reelhouse.operators.loading import LoadSpec, Lookup, load, other_batches, stored_batch, write_load
 from reelhouse.plans.lookups import dimension
+from reelhouse.sources.schemas import SCHEMAS
 from reelhouse.sources.tables import Tables
 
 
@@ -136,7 +139,8 @@ def load_cast_credits(db: Tables, batch: DataFrame) -> DataFrame:
             _lookup(db, "credit", "credit_id"),
         ],
     )
-    return load(batch, spec, db.cast_credit, "new_id")
+    genders = db.cast_credit.groupBy("person_id").agg(F.max("gender_id").alias("gender_id"))
+    return load(batch, spec, db.cast_credit, "new_id").drop("gender_id").join(genders, "person_id", "left")
 
 
 def load_episode_genres(db: Tables, batch: DataFrame) -> DataFrame:
@@ -168,7 +172,7 @@ TABLE_COLUMNS = {
     ],
     "cast_credit": [
         ("new_id", "person_credit_episode_id"), "episode_id", "credit_name", "person_id",
-        "person_fname", "person_lname", "person_dob", "character_name",
+        "person_fname", "person_lname", "person_dob", "gender_id", "character_name",
     ],
     "episode_genre": [("new_episode_genre_id", "episode_genre_id"), "episode_id", "genre_id"],
 }
@@ -179,3 +183,28 @@ def store(outcome: DataFrame, table: str, out_dir: str, batch_id: str, on_error:
     ``on_error="abort"``, nothing when any row is rejected); idempotent per batch."""
     columns = [F.col(c[0]).alias(c[1]) if isinstance(c, tuple) else F.col(c) for c in TABLE_COLUMNS[table]]
     return write_load(outcome, out_dir, table, batch_id, columns, on_error)
+
+
+def load_into(
+    db: Tables, loader: Callable[[Tables, DataFrame], DataFrame], table: str, batch: DataFrame, out_dir: str,
+    batch_id: str, on_error: str = "quarantine",
+) -> DataFrame:
+    """Load a batch into ``table`` under ``out_dir``, after ``db`` and all batches loaded there before.
+
+    Ids continue after the largest one of both, and parents that earlier batches
+    loaded are found.  A batch that is run again keeps its ids: its stored outcome
+    is written again instead of being numbered anew.  Run one batch at a time.
+    """
+    outcome = stored_batch(db.spark, f"{out_dir.rstrip('/')}/{table}_outcome", batch_id)
+    if outcome is None:
+        known = db
+        for name in TABLE_COLUMNS:
+            # Another table's batches may share this id, so only this table leaves its own out.
+            loaded = other_batches(
+                db.spark, f"{out_dir.rstrip('/')}/{name}", SCHEMAS[name], batch_id if name == table else ""
+            )
+            known = known.with_table(name, db[name].unionByName(loaded, allowMissingColumns=True))
+        outcome = loader(known, batch)
+    else:
+        outcome = outcome.checkpoint()
+    return store(outcome, table, out_dir, batch_id, on_error)

@@ -32,11 +32,15 @@ class UnknownQuestionType(ValueError):
     """A question names a type that does not exist; the whole batch is refused."""
 
 
+class AmbiguousQuestionType(ValueError):
+    """A question names a type that exists more than once; the whole batch is refused."""
+
+
 def load_questions(batch: DataFrame, question_types: DataFrame, questions: DataFrame) -> DataFrame:
     """batch (seq, question_name, type_name) -> question rows with new ids and type ids.
 
-    Raises ``UnknownQuestionType`` before anything is numbered when any type
-    name matches no type (the check is one semi-anti join, not a loop).
+    Raises ``UnknownQuestionType`` or ``AmbiguousQuestionType`` before anything is
+    numbered when any type name matches no type or several (the check is one semi-anti join, not a loop).
     """
     types = question_types.select(name_key("question_type_name").alias("_k"), "question_type_id")
     keyed = batch.withColumn("_k", name_key("type_name"))
@@ -44,6 +48,10 @@ def load_questions(batch: DataFrame, question_types: DataFrame, questions: DataF
     if not unknown.isEmpty():
         names = [r.type_name for r in unknown.select("type_name").distinct().limit(5).collect()]
         raise UnknownQuestionType(f"unknown question type(s): {names}")
-    resolved = keyed.join(types.groupBy("_k").agg(F.min("question_type_id").alias("question_type_id")), "_k").drop("_k")
+    several = types.groupBy("_k").count().filter("count > 1")
+    ambiguous = keyed.join(several, "_k", "left_semi").select("type_name").first()
+    if ambiguous:
+        raise AmbiguousQuestionType(f"several question types are named {ambiguous.type_name!r}")
+    resolved = keyed.join(types, "_k").drop("_k")
     spec = LoadSpec(target_id="question_id", required=["question_name"], cuts={"question_name": 150})
     return load(resolved, spec, questions, "new_question_id")

@@ -8,9 +8,11 @@ import os
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelhouse.operators.loading import BatchRejected
 from reelhouse.plans import loaders as L
+from reelhouse.sources.schemas import SCHEMAS
 from reelhouse.sources.tables import from_frames
 
 
@@ -62,6 +64,36 @@ def test_rerun_of_a_batch_is_not_appended_twice(spark, scratch_dir):
     assert spark.read.parquet(f"{out}/tv_episode_rejects").count() == 4
 
 
+def test_ids_continue_over_batches_and_a_rerun_keeps_them(spark, scratch_dir):
+    batch = _languages(spark, ["Dutch", "Danish"])
+    db = from_frames(spark, {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()})
+    first = L.load_into(db, L.load_languages, "tv_language", batch, scratch_dir, "b1")
+    ids = [sorted(r.new_language_id for r in first.collect())]
+    for name, rows in (("b2", _languages(spark, ["Czech"])), ("b1", batch), ("b3", _languages(spark, ["Greek"]))):
+        done = L.load_into(db, L.load_languages, "tv_language", rows, scratch_dir, name)
+        ids.append(sorted(r.new_language_id for r in done.collect()))
+    assert ids == [[1, 2], [3], [1, 2], [4]]
+    assert spark.read.parquet(f"{scratch_dir}/tv_language").count() == 4
+
+
+def test_each_batch_row_is_evaluated_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(name):
+        seen.add(1)
+        return name
+
+    counted = F.udf(count, "string").asNondeterministic()
+    batch = _batch(spark).withColumn("series_name", counted("series_name"))
+    assert L.load_episodes(_db(spark), batch).count() == 6
+    assert seen.value == 6
+
+
+def _languages(spark, names):
+    rows = [(i, "xx", name) for i, name in enumerate(names)]
+    return spark.createDataFrame(rows, "seq long, language_code string, language_name string")
+
+
 def test_abort_writes_nothing(spark, scratch_dir):
     out = os.path.join(scratch_dir, "episodes-abort")
     outcome = L.load_episodes(_db(spark), _batch(spark))
