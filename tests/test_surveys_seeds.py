@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from reelhouse.operators.loading import seed_table
-from reelhouse.plans.surveys import UnknownQuestionType, load_questions, load_surveys
+from reelhouse.plans.surveys import AmbiguousQuestionType, UnknownQuestionType, load_questions, load_surveys
 from reelhouse.sources.schemas import WRITTEN_SCHEMAS
 
 
@@ -40,6 +40,13 @@ def test_questions_resolve_type_by_name(spark):
     assert got == [(1, 1, 3), (2, 2, 2)]
 
 
+def test_ambiguous_question_type_fails_whole_batch(spark):
+    batch = spark.createDataFrame([(1, "Rate it", "Slider")], "seq long, question_name string, type_name string")
+    types = spark.createDataFrame([(1, "Slider"), (2, "slider ")], "question_type_id long, question_type_name string")
+    with pytest.raises(AmbiguousQuestionType):
+        load_questions(batch, types, spark.createDataFrame([], WRITTEN_SCHEMAS["question"]))
+
+
 def test_unknown_question_type_fails_whole_batch(spark):
     batch = spark.createDataFrame(
         [(1, "How often?", "Multiple Choice"), (2, "Rate it", "Slider")],
