@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BUCKETS = 4096
+_PARTS = 256
+_LONG = 16  # a row above this fraction of the bound is taken only when shorter rows leave room
 
 
 def bounded_sample(rows: DataFrame, key: str, size_col: str, max_bytes: int) -> DataFrame:
-    """Whole rows of ``rows`` whose ``size_col`` adds up to ``max_bytes`` at most.
+    """Whole rows of ``rows`` whose ``size_col`` adds up to nearly ``max_bytes``, never more.
 
-    Rows fall into hashed buckets by ``key``; buckets are taken in order until the next
-    would pass the bound, so the choice depends on the rows alone and only one sum per
-    bucket reaches the driver.  Everything is kept when everything fits.
+    Rows fall into buckets by a hash of ``key``.  Each level of buckets gets twice the rows of
+    the level before it, so at every size of ``rows`` some buckets are small against the
+    bound.  Buckets are taken from the smallest level on; one that does not fit is passed over.  The choice depends on the rows alone, and only one sum per bucket
+    reaches the driver.  Everything is kept when everything fits.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(_BUCKETS))
-    sums = rows.groupBy(bucket.alias("b")).agg(F.sum(size_col).alias("s")).orderBy("b").collect()
-    total, upto = 0, 0
+    size, hashed = F.coalesce(F.col(size_col), F.lit(0)), F.xxhash64(F.col(key))
+    level = F.length(F.bin(F.shiftrightunsigned(hashed, 8))) + F.when(size * _LONG > max_bytes, 64).otherwise(0)
+    bucket = level * _PARTS + F.pmod(hashed, F.lit(_PARTS))
+    fitting = rows.where(size <= max_bytes)
+    sums = fitting.groupBy(bucket.alias("b")).agg(F.sum(size).alias("s")).orderBy("b").collect()
+    total, runs, follows = 0, [], False
     for row in sums:
-        total += row["s"] or 0
-        if total > max_bytes:
-            break
-        upto = row["b"] + 1
-    return rows.where(bucket < upto)
+        fits = total + row["s"] <= max_bytes
+        if fits:
+            total += row["s"]
+            first = runs.pop()[0] if follows else row["b"]
+            runs.append((first, row["b"]))
+        follows = fits
+    return fitting.where(reduce(or_, [bucket.between(*run) for run in runs], F.lit(False)))
