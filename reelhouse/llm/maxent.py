@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import words as W
 
-CLASSES = 32  # class 0 holds the end token alone
+CLASSES = 64  # class 0 holds the end token alone
 ROWS = 1 << 13
-TEMPLATES = 4
+TEMPLATES = 5
 SLICES = 3
 STEP_TOKENS = 4096
 RATE = 0.3
@@ -74,21 +74,26 @@ def features(t: Tokens) -> np.ndarray:
         before.append(word)
     one, two, three = before
     odd = np.uint64(0x9E3779B97F4A7C15)
-    keys = [one, two * odd, one * odd + two, one * odd * odd + three]
+    keys = [one, two * odd, three * odd * odd, one * odd + two, one * odd * odd + three]
     return np.stack([W.mix(k + np.uint64(n)) % np.uint64(ROWS) for n, k in enumerate(keys)], 1).astype(np.uint16)
 
 
-def class_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probabilities of the classes, tokens x CLASSES; the last weight row is a constant."""
+def raw_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Summed weights of the classes, 0 for the likeliest; the last weight row is a constant."""
     odds = np.take(weights, rows[:, 0], axis=0)
     for n in range(1, TEMPLATES):
         odds += np.take(weights, rows[:, n], axis=0)
     odds += weights[ROWS]
     odds -= odds.max(1, keepdims=True)
-    odds -= np.log(np.exp(odds).sum(1, keepdims=True))
     return odds
 
 
+def class_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Log probabilities of the classes, tokens x CLASSES."""
+    odds = raw_odds(weights, rows)
+    return odds - np.log(np.exp(odds).sum(1, keepdims=True))
+
+
 class Trainer:
     """Gradient steps on one task's rows (AdaGrad with one step size per weight row)."""
 
@@ -96,7 +101,9 @@ class Trainer:
         self.weights, self.squares, self.seen = weights.copy(), np.full((ROWS + 1, 1), 1e-3, np.float32), 0
 
     def step(self, rows: np.ndarray, classes: np.ndarray) -> None:
-        slope = np.exp(class_odds(self.weights, rows))
+        slope = raw_odds(self.weights, rows)
+        np.exp(slope, out=slope)
+        slope /= slope.sum(1, keepdims=True)
         slope[np.arange(len(classes)), classes] -= 1
         self.seen += len(classes)
         flat = rows.ravel()
@@ -232,8 +239,9 @@ def score(docs: DataFrame, model: Model, folder: str, carried: dict[str, Column]
                 rows, part = features(t), np.empty(len(t.words))
                 for k in range(0, len(rows), STEP_TOKENS):
                     classes = t.classes[k : k + STEP_TOKENS]
-                    odds = class_odds(weights, rows[k : k + STEP_TOKENS])
-                    part[k : k + STEP_TOKENS] = odds[np.arange(len(classes)), classes]
+                    odds = raw_odds(weights, rows[k : k + STEP_TOKENS])
+                    own = odds[np.arange(len(classes)), classes]
+                    part[k : k + STEP_TOKENS] = own - np.log(np.exp(odds, out=odds).sum(1))
                 part = part / np.log(10) - own_total[t.classes]
                 found, which = np.unique(t.words, return_inverse=True)
                 at = np.minimum(np.searchsorted(head, found), max(0, len(head) - 1))
