@@ -2,8 +2,9 @@
 
 The vocabulary's pieces form an Aho-Corasick automaton over bytes.  One pass over the
 bytes finds every piece that ends at each position by following the automaton's output
-links, and relaxes the best score there; walking back gives the pieces with the highest
-total score.  Characters without a piece fall back to the vocabulary's byte pieces, so
+links, and keeps one of them; walking back gives the pieces of the text.  In a vocabulary
+of merges that is the piece which merging in order leaves there after the piece before it,
+in any other the last piece of the highest total score.  Characters without a piece fall back to the vocabulary's byte pieces, so
 every text can be restored exactly.
 
 No piece of a usual vocabulary joins the end of a word to the next space, so texts are cut
@@ -36,6 +37,7 @@ class Vocabulary:
     scores: tuple[float, ...]
     usable: tuple[bool, ...]
     byte_ids: tuple[int, ...]
+    merges: bool  # scores are the order of merges, not log probabilities
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -48,20 +50,80 @@ def read_vocabulary(path: str) -> Vocabulary:
     if len(byte_ids) != 256:
         raise ValueError(f"{path} has no piece for some bytes, so not every text could be restored")
     of_byte = {i: bytes([b]) for b, i in byte_ids.items()}
+    scores = [model.get_score(i) for i in range(size)]
     special = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in range(size)]
     return Vocabulary(
         tuple(b"" if special[i] else of_byte.get(i) or model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)),
-        tuple(model.get_score(i) for i in range(size)),
+        tuple(scores),
         tuple(not special[i] and i not in of_byte for i in range(size)),
         tuple(byte_ids[b] for b in range(256)),
+        all(score.is_integer() for score in scores),
     )
 
 
+class Merges:
+    """Which piece can stand after which when neighbours are merged in the vocabulary's order."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        own = {p.decode(): i for i, p in enumerate(vocabulary.pieces) if vocabulary.usable[i]}
+        order = {p: 1 - vocabulary.scores[i] for p, i in own.items()}
+        self.size = len(vocabulary.pieces)
+        self.rank = np.zeros(self.size, np.int64)  # 0 for single characters and bytes
+        self.left, self.right = np.arange(self.size), np.arange(self.size)
+        pairs = {}
+        for piece, i in own.items():
+            if len(piece) == 1:
+                continue
+            self.rank[i] = order[piece]
+            for k in range(1, len(piece)):
+                if piece[:k] in own and piece[k:] in own:
+                    pairs[own[piece[:k]] * self.size + own[piece[k:]]] = order[piece]
+            parts = list(piece)
+            while len(parts) > 2:
+                ranks = [order.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+                k = ranks.index(min(ranks))
+                if ranks[k] == np.inf:
+                    break
+                parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            if len(parts) == 2 and parts[0] in own and parts[1] in own:
+                self.left[i], self.right[i] = own[parts[0]], own[parts[1]]
+            else:
+                self.rank[i] = -1  # no order of merges makes this piece
+        self.keys = np.array(sorted(pairs), np.int64)
+        self.made = np.array([pairs[k] for k in self.keys.tolist()], np.int64)
+
+    def allow(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether merging the text of both leaves exactly these two pieces.
+
+        Undoes the merges next to the border from the last to the first.  None may leave two
+        neighbours there that would have merged sooner.
+        """
+        out = (self.rank[piece] >= 0) & (self.rank[before] >= 0)
+        if not len(self.keys):
+            return out
+        at = np.flatnonzero(out)
+        a, b = before[at].astype(np.int64), piece[at].astype(np.int64)
+        limit = np.full(len(at), np.iinfo(np.int64).max)
+        while len(at):
+            key = a * self.size + b
+            found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            merged = (self.keys[found] == key) & (self.made[found] < limit)
+            out[at[merged]] = False
+            rank_a, rank_b = self.rank[a], self.rank[b]
+            more = ~merged & ((rank_a > 0) | (rank_b > 0))
+            at, a, b, rank_a, rank_b = at[more], a[more], b[more], rank_a[more], rank_b[more]
+            first = rank_a > rank_b  # of equal merges the left one came first
+            limit = np.where(first, rank_a, rank_b + 1)
+            a, b = np.where(first, self.right[a], a), np.where(first, b, self.left[b])
+        return out
+
+
 class Automaton:
     """The pieces' trie with failure transitions filled in, and its output links."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.score = np.array(vocabulary.scores)
+        self.merges = Merges(vocabulary) if vocabulary.merges else None
         self.byte_ids = np.array(vocabulary.byte_ids, np.int32)
         self.length = np.array([len(p) for p in vocabulary.pieces], np.int64)
         self.text = np.frombuffer(b"".join(vocabulary.pieces), np.uint8)
@@ -164,6 +226,15 @@ def _solve(auto: Automaton, raw: np.ndarray, starts: np.ndarray, lengths: np.nda
                 break
             node, column = node[live], column[live]
             piece = auto.piece[node]
+            if auto.merges:
+                start = at + 1 - auto.length[piece]
+                fits = start == 0
+                later = np.flatnonzero(~fits)
+                fits[later] = auto.merges.allow(back[start[later] * n + column[later]], piece[later])
+                fits &= auto.merges.rank[piece] >= 0
+                choice[column[fits]] = piece[fits]
+                node, column = auto.link[node[~fits]], column[~fits]
+                continue
             reach = best[(at + 1 - auto.length[piece]) * n + column] + auto.score[piece]
             better = reach > score[column]
             score[column[better]] = reach[better]
