@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import chat, decontamination, kneser_ney, lines, maxent, near_copies, pieces, sharding, token_counts, toxicity
+from reelhouse.llm import chat, decontamination, fill_middle, graph_index, hard_negatives, kneser_ney, lines, maxent, near_copies, pieces, sharding, token_counts, toxicity
 from reelhouse.operators.ids import ensure_checkpoint_dir, run_folder
 from reelhouse.sources.tables import table_path
 
@@ -122,3 +122,21 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id among its near copies."""
     ensure_checkpoint_dir(spark)
     return near_copies.link(read(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest rows to every twentieth embedding, by inner product."""
+    rows = read(spark, folder, "embeddings")
+    index = graph_index.build(rows, run_folder(spark, "graph-index"), "vec_id", "embedding")
+    found = graph_index.search(index, rows.where("vec_id % 20 = 0"), 20, "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of it and of the text restored from it."""
+    return fill_middle.digests(read(spark, folder, "documents"))
+
+
+def labelled_negatives(spark: SparkSession, embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for the positives of every hundredth embedding."""
+    return hard_negatives.mine(embeddings, run_folder(spark, "hard-negatives"), F.col("id") % 100 == 0, "vec_id", "embedding")
