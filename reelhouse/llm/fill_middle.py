@@ -3,8 +3,8 @@
 A text is cut at line ends into three parts, which are put behind their marks in prefix-suffix-middle
 or suffix-prefix-middle order.  The parts travel as pieces of bounded length, keyed by
 document and place in the output; ``repartitionAndSortWithinPartitions`` brings them into order,
-so a task reads each document as a stream.  ``restore`` works from the output alone: it finds the
-marks again and sorts the pieces back into the order of the text.
+so a task reads each output as a stream.  The text is restored from the output alone: the marks in
+it say which part a piece belongs to, and its pieces are sorted back into the order of the text.
 """
 
 from __future__ import annotations
@@ -19,11 +19,13 @@ from typing import NamedTuple
 
 from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 MARKS = (PREFIX, SUFFIX, MIDDLE)
 PIECE_CHARS = 32_768
+TASK_BYTES = 64 << 20  # of texts that one task puts in order
 PERCENT = 100  # of the texts that are rearranged
 SPM_PERCENT = 50  # of those, suffix first
 SEED = 7
@@ -82,11 +84,6 @@ def _unpack(piece: bytes) -> str:
     return zlib.decompress(piece).decode("utf-8", "surrogatepass")
 
 
-def _sorted(pieces: RDD) -> RDD:
-    """Records ((row, place), value) with the records of a row together, by place."""
-    return pieces.repartitionAndSortWithinPartitions(max(1, pieces.getNumPartitions()), lambda key: int.from_bytes(key[0][:4]))
-
-
 def _rows(records: Iterable[tuple]) -> Iterator[tuple[bytes, Iterator]]:
     """Each row of a sorted stream with its values; the first one is its plan."""
     for row, own in groupby(records, key=lambda record: record[0][0]):
@@ -115,7 +112,9 @@ def arrange(docs: DataFrame, **settings: int) -> RDD:
                     place += 1
                     yield (row, place), _pack(piece[a : a + PIECE_CHARS])
 
-    return _sorted(docs.select("doc_id", "text").rdd.mapPartitionsWithIndex(cut))
+    pieces = docs.select("doc_id", "text").rdd.mapPartitionsWithIndex(cut)
+    tasks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES
+    return pieces.repartitionAndSortWithinPartitions(tasks, lambda key: int.from_bytes(key[0][:4]))
 
 
 def transform(docs: DataFrame, **settings: int) -> DataFrame:
@@ -133,30 +132,23 @@ def transform(docs: DataFrame, **settings: int) -> DataFrame:
 def digests(docs: DataFrame, **settings: int) -> DataFrame:
     """The plan of every row with output_sha256 and restored_sha256, the digests of its output and of the text restored from that.
 
-    Both texts pass as streams of pieces, so no task holds a whole one after it is cut.
+    Texts pass as streams of pieces; at most the packed pieces of one document are held, to be sorted.
     """
 
-    def reorder(records: Iterable[tuple]) -> Iterator[tuple]:
-        """Digest each output; send its pieces on, keyed by where the marks say they belong."""
-        for row, values in _rows(records):
-            planned, output = next(values), hashlib.sha256()
-            form, part = planned[2], 0
+    def read(records: Iterable[tuple]) -> Iterator[tuple]:
+        for _, values in _rows(records):
+            planned, output, text = next(values), hashlib.sha256(), hashlib.sha256()
+            part, found = 0, []
             for place, packed in enumerate(values):
                 piece = _unpack(packed)
                 output.update(piece.encode("utf-8", "surrogatepass"))
-                if form != "plain" and piece.startswith(MARKS):
+                if planned[2] != "plain" and piece.startswith(MARKS):
                     part = (PREFIX, MIDDLE, SUFFIX).index(piece[: len(PREFIX)])
                     packed = _pack(piece[len(PREFIX) :])
-                yield (row, 1 + part, place), packed
-            yield (row, 0, 0), (*planned, output.hexdigest())
-
-    def restore(records: Iterable[tuple]) -> Iterator[tuple]:
-        for _, values in _rows(records):
-            found, text = next(values), hashlib.sha256()
-            for piece in values:
-                text.update(zlib.decompress(piece))
-            yield (*found, text.hexdigest())
+                found.append((part, place, packed))
+            for _, _, packed in sorted(found):
+                text.update(zlib.decompress(packed))
+            yield (*planned, output.hexdigest(), text.hexdigest())
 
-    restored = _sorted(arrange(docs, **settings).mapPartitions(reorder)).mapPartitions(restore)
     schema = T.StructType([*_PLAN.fields, *(T.StructField(c, T.StringType()) for c in ("output_sha256", "restored_sha256"))])
-    return docs.sparkSession.createDataFrame(restored, schema)
+    return docs.sparkSession.createDataFrame(arrange(docs, **settings).mapPartitions(read), schema)
