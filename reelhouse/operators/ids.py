@@ -125,18 +125,42 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{base}/reelhouse-{job}/{uuid.uuid4().hex}"
 
 
+def running_sums(df: DataFrame, order_by: Sequence[str | Column], sums: dict[str, Column]) -> DataFrame:
+    """Add a column for each of ``sums``: its total over all rows up to and including this one.
+
+    Like ``number_rows``, no task sees more than one range of the order.  Order keys
+    should be unique; rows equal in all of them are summed in unspecified order.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    order = _order_columns(order_by)
+    ranged = (
+        df.withColumns({f"_rh_{name}": value.cast("long") for name, value in sums.items()})
+        .repartitionByRange(*order)
+        .withColumn("_rh_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    before = Window.orderBy("_rh_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_rh_part").agg(*[F.sum(f"_rh_{name}").alias(name) for name in sums])
+    offsets = totals.select("_rh_part", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_rh_before_{name}") for name in sums])
+    inside = Window.partitionBy("_rh_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumns({name: F.coalesce(F.sum(f"_rh_{name}").over(inside), F.lit(0)) for name in sums})
+    joined = summed.join(F.broadcast(offsets), "_rh_part")
+    return joined.withColumns({name: F.col(name) + F.col(f"_rh_before_{name}") for name in sums}).select(*df.columns, *sums)
+
+
 def rank_by(df: DataFrame, value_col: str, rank_col: str = "rank") -> DataFrame:
     """Rank (1 = smallest; ties share; gaps follow) of ``value_col`` over all rows.
 
-    Rows are numbered in value order by ``number_rows``; a value's rank is the
-    smallest number among its rows, found by a grouped minimum and joined back.
-    Nulls rank last.  No stage holds every row.
+    Rows are counted per value, with partial counts before the shuffle, and a running
+    sum over the distinct values gives how many rows come before each.  A value that
+    most rows share is one row of that sum, and the join back can split its rows.
+    Nulls rank last.
     """
-    numbered = number_rows(df, [F.col(value_col).asc_nulls_last()], "_rh_rownum")
-    firsts = numbered.groupBy(value_col).agg(F.min("_rh_rownum").alias(rank_col))
-    return numbered.join(firsts, numbered[value_col].eqNullSafe(firsts[value_col])).drop(
-        firsts[value_col]
-    ).drop("_rh_rownum")
+    counts = df.groupBy(value_col).agg(F.count("*").alias("_rh_rows"))
+    ranked = running_sums(counts, [F.col(value_col).asc_nulls_last()], {"_rh_upto": F.col("_rh_rows")}).select(
+        F.col(value_col).alias("_rh_value"), (F.col("_rh_upto") - F.col("_rh_rows") + 1).alias(rank_col)
+    )
+    return df.join(ranked, df[value_col].eqNullSafe(F.col("_rh_value"))).drop("_rh_value")
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max") -> DataFrame:

@@ -19,8 +19,10 @@ replaces its partition instead of appending it twice.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,6 +140,35 @@ def put_batch(rows: DataFrame, path: str, batch_id: str) -> None:
     )
 
 
+def put_runs(tables: dict[str, DataFrame]) -> None:
+    """Write rows to the tables at these paths, replacing the partitions of the runs that ``load_batch`` names.
+
+    The tables are written side by side.
+    """
+    def put(path: str) -> None:
+        rows = tables[path].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows.partitionBy("load_batch").parquet(path)
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(inheritable_thread_target(put), tables))
+
+
+def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table that ``put_runs`` writes at ``path``, with ``load_batch``; empty while nothing is there."""
+    partitioned = T.StructType([*[f for f in schema.fields if f.name != "load_batch"], T.StructField("load_batch", T.StringType())])
+    try:
+        return spark.read.schema(partitioned).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], partitioned)
+
+
+def runs_in(rows: DataFrame) -> list[str]:
+    """The runs that ``rows`` belong to, in order: one name per run reaches the driver."""
+    return sorted(r[0] for r in rows.select("load_batch").distinct().collect())
+
+
 def stored_batch(spark: SparkSession, path: str, batch_id: str) -> DataFrame | None:
     """The rows that ``put_batch`` stored for ``batch_id``, or None when there are none."""
     try:

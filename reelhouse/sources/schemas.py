@@ -75,6 +75,29 @@ WRITTEN_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+_BOOK_VERSION = (
+    ("book_id", L), ("url", S), ("book_title", S), ("book_price", T.DecimalType(10, 4)), ("book_desc", S),
+    ("book_genre_id", L), ("fetched_at", TS),
+)
+
+# Tables that loads build up run by run; each also has the partition column load_batch.
+RUN_SCHEMAS: dict[str, T.StructType] = {
+    "signup_outcome": _schema(
+        ("seq", L), ("new_customer_id", L), ("new_membership_id", L), ("reject_reason", S), ("creates", T.BooleanType()),
+        ("fname_key", S), ("lname_key", S), ("cust_fname", S), ("cust_lname", S), ("cust_dob", D), ("address", S),
+        ("state", S), ("city", S), ("postal_code", S), ("country", S), ("membership_name", S), ("membership_descr", S),
+        ("membership_price", T.DecimalType(8, 2)), ("begin_date", D), ("end_date", D),
+    ),
+    "viewer_keys": _schema(("fname_key", S), ("lname_key", S), ("cust_dob", D), ("customer_id", L)),
+    "book_outcome": _schema(
+        ("page_id", L), *_BOOK_VERSION, ("genre_name", S), ("genre_key", S), ("reject_reason", S),
+        ("creates_book_id", T.BooleanType()), ("creates_book_genre_id", T.BooleanType()),
+    ),
+    "book_keys": _schema(("url", S), ("book_id", L)),
+    "book_genre": _schema(("book_genre_id", L), ("genre_name", S), ("genre_key", S)),
+    "book_versions": _schema(*_BOOK_VERSION, ("last_page_id", L)),
+}
+
 # The identity key of each table is its first column.
 PRIMARY_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 
