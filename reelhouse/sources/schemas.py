@@ -75,6 +75,7 @@ WRITTEN_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+_DOWNLOAD = tuple((f.name, f.dataType) for f in SCHEMAS["download_episode"].fields)
 _BOOK_VERSION = (
     ("book_id", L), ("url", S), ("book_title", S), ("book_price", T.DecimalType(10, 4)), ("book_desc", S),
     ("book_genre_id", L), ("fetched_at", TS),
@@ -96,6 +97,8 @@ RUN_SCHEMAS: dict[str, T.StructType] = {
     "book_keys": _schema(("url", S), ("book_id", L)),
     "book_genre": _schema(("book_genre_id", L), ("genre_name", S), ("genre_key", S)),
     "book_versions": _schema(*_BOOK_VERSION, ("last_page_id", L)),
+    "loaded_download": _schema(*_DOWNLOAD, ("arrived", S)),
+    "waiting": _schema(*_DOWNLOAD, ("arrived", S), ("waiting_for", S)),
 }
 
 # The identity key of each table is its first column.
