@@ -239,24 +239,16 @@ def append_with_ids(rows: DataFrame, target: DataFrame, target_id: str, order_by
     return numbered.select(target_id, *[c for c in rows.columns if c != target_id])
 
 
-def seed_table(batches: Sequence[DataFrame], table_path: str, schema, target_id: str, order_by: Sequence[str]) -> DataFrame:
+def seed_table(batches: Sequence[DataFrame], table_path: str, schema: T.StructType, target_id: str, order_by: Sequence[str]) -> DataFrame:
     """Append each batch in turn to the table at ``table_path``, ids continuing across batches.
 
-    Each batch is materialised before it is appended to the table it reads its
-    starting id from.  Returns the table as written.
+    A batch is known by its place in ``batches``.  One that is stored already is left as it is, so
+    seeding again appends nothing, and seeding that stopped goes on.  Returns the table as written.
     """
     spark = batches[0].sparkSession
-    for batch in batches:
-        current = _read_or_empty(spark, table_path, schema)
-        numbered = append_with_ids(batch, current, target_id, order_by).checkpoint(eager=True)
-        numbered.select(*[f.name for f in schema.fields]).write.mode("append").parquet(table_path)
-    return _read_or_empty(spark, table_path, schema)
-
-
-def _read_or_empty(spark, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    for place, batch in enumerate(batches):
+        name, stored = f"seed-{place}", read_runs(spark, table_path, schema)
+        if stored.where(F.col("load_batch") == name).isEmpty():
+            numbered = append_with_ids(batch, stored.drop("load_batch"), target_id, order_by)
+            put_batch(numbered.select(*schema.fieldNames()), table_path, name)
+    return read_runs(spark, table_path, schema).drop("load_batch")

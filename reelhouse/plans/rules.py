@@ -24,13 +24,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import age_cutoff, as_midnight, as_of_literal, clock_seconds, seconds_of_day
 from reelhouse.functions.names import name_eq, name_in
+from reelhouse.operators.ids import ensure_checkpoint_dir
+from reelhouse.operators.loading import put_runs, read_runs
 from reelhouse.plans.paths import genre_tags, listings, members, viewing
+from reelhouse.sources.schemas import RUN_SCHEMAS
 from reelhouse.sources.tables import Tables, open_tables
 
 VIEWING_IDS = ["download_episode_id", "customer_id"]
@@ -233,33 +237,43 @@ def default_rules() -> list[Rule]:
 # Audit and gate.
 
 
+DOWNLOAD_SETS = ("viewing", "viewing_genre")
+
+# The table whose new rows can add violations of a rule, by the rule's row set.
+GROWS_WITH = {"viewing": "download_episode", "viewing_genre": "download_episode", "cast_genre": "cast_credit", "membership": "membership"}
+
+
+def download_rows(db: Tables, rules: Sequence[Rule]) -> tuple[DataFrame, list[Column]]:
+    """Downloads with their chain, joined once for all ``rules``, and the violations of each that a row adds.
+
+    A rule over the per-tag row set counts a matching download once per matching tag of its
+    episode, so the number of tags joins the listing side and rows are not multiplied.
+    This holds because those rules' predicates read no tag column.
+    """
+    genres = sorted({r.genre for r in rules if r.row_set == "viewing_genre"})
+    side = listings(db)
+    for k, genre in enumerate(genres):
+        side = side.join(genre_tags(db, genre).groupBy("episode_id").agg(F.count("*").alias(f"_gw{k}")), "episode_id", "left")
+    added = []
+    for rule in rules:
+        tags = F.lit(1) if rule.row_set == "viewing" else F.coalesce(F.col(f"_gw{genres.index(rule.genre)}"), F.lit(0))
+        added.append(F.when(rule.predicate(), tags).otherwise(0))
+    return viewing(db, listing_side=side), added
+
+
 def audit_rules(db: Tables, rules: Sequence[Rule] | None = None) -> DataFrame:
     """One row per rule: rule, mode, violated, violations.
 
-    All download-path rules are counted in one pass over the fact: a rule over
-    the per-tag row set counts each matching download once per matching tag of
-    its episode, so it adds that tag count (attached to the listing side before
-    the fact join) instead of multiplying rows.  This holds because those rules'
-    predicates read no tag column.  Cast and membership rules get one
-    aggregation per row set.  Each pass yields one row; the rows are unioned.
+    All download-path rules are counted in one pass over the fact
+    (``download_rows``).  Cast and membership rules get one aggregation per row
+    set.  Each pass yields one row; the rows are unioned.
     """
     rules = list(rules or default_rules())
     parts = []
-    download_rules = [r for r in rules if r.row_set in ("viewing", "viewing_genre")]
+    download_rules = [r for r in rules if r.row_set in DOWNLOAD_SETS]
     if download_rules:
-        genres = sorted({r.genre for r in download_rules if r.row_set == "viewing_genre"})
-        side = listings(db)
-        for k, g in enumerate(genres):
-            weight = genre_tags(db, g).groupBy("episode_id").agg(F.count("*").alias(f"_gw{k}"))
-            side = side.join(weight, "episode_id", "left")
-        rows = viewing(db, listing_side=side)
-        terms = []
-        for i, r in enumerate(download_rules):
-            if r.row_set == "viewing":
-                terms.append(F.count_if(r.predicate()).alias(f"c{i}"))
-            else:
-                w = F.coalesce(F.col(f"_gw{genres.index(r.genre)}"), F.lit(0))
-                terms.append(F.coalesce(F.sum(F.when(r.predicate(), w)), F.lit(0)).alias(f"c{i}"))
+        rows, added = download_rows(db, download_rules)
+        terms = [F.coalesce(F.sum(n), F.lit(0)).alias(f"c{i}") for i, n in enumerate(added)]
         parts.append(_stack_counts(rows.agg(*terms), download_rules))
     groups: dict[tuple, list[Rule]] = {}
     for r in rules:
@@ -304,66 +318,90 @@ def intended_download_rules() -> list[Rule]:
     ]
 
 
+def first_broken(db: Tables, table: str, batch: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """(key, _pos): the position of the first of ``rules`` that each offending batch row breaks.
+
+    The batch takes the place of ``table``, so stored rows are not read again, and it is
+    joined to listings and members once for all download rules.
+    """
+    key, scoped = batch.columns[0], db.with_table(table, batch)
+    own = [(i, r) for i, r in enumerate(rules) if key in r.output]
+    downloads = [(i, r) for i, r in own if r.row_set in DOWNLOAD_SETS]
+    parts = [batch.select(key, F.lit(None).cast("int").alias("_pos")).limit(0)]
+    if downloads:
+        rows, added = download_rows(scoped, [r for _, r in downloads])
+        position = F.coalesce(*[F.when(n > 0, F.lit(i)) for (i, _), n in zip(downloads, added, strict=True)])
+        parts.append(rows.select(key, position.alias("_pos")).where("_pos is not null"))
+    parts += [violations(scoped, r).select(key, F.lit(i).alias("_pos")) for i, r in own if r.row_set not in DOWNLOAD_SETS]
+    return reduce(DataFrame.unionByName, parts).groupBy(key).agg(F.min("_pos").alias("_pos"))
+
+
 def gate_downloads(db: Tables, batch: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Reject each new download by the first rule it breaks (intended gate).
 
-    The rules run with the batch in place of the download table, so the fact is
-    never rescanned; each rule yields the distinct offending ids, tagged with its
-    position, and the smallest position wins.  One row per batch row:
-    download_episode_id, rejected_by (null when accepted), plus the batch columns.
+    One row per batch row: the batch columns and rejected_by (null when accepted).
     """
     rules = list(rules or intended_download_rules())
-    scoped = db.with_table("download_episode", batch)
-    hits = None
-    for i, rule in enumerate(rules):
-        ids = violations(scoped, rule).select("download_episode_id").distinct().withColumn("_pos", F.lit(i))
-        hits = ids if hits is None else hits.unionByName(ids)
-    first = hits.groupBy("download_episode_id").agg(F.min("_pos").alias("_pos"))
+    first = first_broken(db, "download_episode", batch, rules)
     return batch.join(first, "download_episode_id", "left").withColumn("rejected_by", _rule_name(rules)).drop("_pos")
 
 
 def enforce_download_rules(
-    db: Tables, batch: DataFrame, accepted_path: str, rejected_path: str, rules: Sequence[Rule] | None = None
+    db: Tables, batch: DataFrame, out_dir: str, batch_id: str, rules: Sequence[Rule] | None = None
 ) -> DataFrame:
-    """Gate a download batch, append the accepted rows to the download table at
-    ``accepted_path`` and keep the rejected rows with the rule name at
-    ``rejected_path``.  Returns download_episode_id, rejected_by per batch row."""
-    gated = gate_downloads(db, batch, rules).checkpoint(eager=True)
-    cols = batch.columns
-    gated.filter(F.col("rejected_by").isNull()).select(*cols).write.mode("append").parquet(accepted_path)
-    gated.filter(F.col("rejected_by").isNotNull()).write.mode("append").parquet(rejected_path)
+    """Gate a download batch, append the accepted rows to ``download_episode`` under ``out_dir`` and keep
+    the rejected rows with the rule name in ``download_rejects``.
+
+    A batch that is run again replaces its own rows.  Returns download_episode_id, rejected_by per
+    batch row.
+    """
+    ensure_checkpoint_dir(db.spark)
+    gated = gate_downloads(db, batch, rules).withColumn("load_batch", F.lit(batch_id)).checkpoint()
+    put_runs({
+        f"{out_dir}/download_episode": gated.where("rejected_by is null").select(*batch.columns, "load_batch"),
+        f"{out_dir}/download_rejects": gated.where("rejected_by is not null"),
+    })
     return gated.select("download_episode_id", "rejected_by")
 
 
-def enforce_rules_as_written(db: Tables, host: str, batch: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def add_rule_counts(db: Tables, table: str, batch: DataFrame, path: str, batch_id: str, rules: Sequence[Rule] | None = None) -> None:
+    """Count the violations that new rows of ``table`` add, and store them at ``path`` under ``batch_id``.
+
+    Only the batch is joined to the other tables, which must hold its parents.  A batch that is
+    counted again replaces its own counts.
+    """
+    own = [r for r in rules or default_rules() if GROWS_WITH[r.row_set] == table]
+    counts = audit_rules(db.with_table(table, batch), own).drop("violated")
+    put_runs({path: counts.withColumn("load_batch", F.concat_ws("-", F.lit(table), F.lit(batch_id)))})
+
+
+def stored_audit(spark: SparkSession, path: str) -> DataFrame:
+    """What ``audit_rules`` returns, added up from the stored counts of every batch."""
+    counts = read_runs(spark, path, RUN_SCHEMAS["rule_counts"]).groupBy("rule", "mode").agg(F.sum("violations").alias("violations"))
+    return counts.select("rule", "mode", (F.col("violations") > 0).alias("violated"), "violations")
+
+
+def enforce_rules_as_written(
+    db: Tables, host: str, batch: DataFrame, rules: Sequence[Rule], audit: DataFrame | None = None
+) -> DataFrame:
     """Gate inserts into ``host`` the way a table check constraint does.
 
     A rule whose check already fails anywhere in the database rejects every row
     of the batch; otherwise only rows that create a violation are rejected.  The
-    first such rule (in the given order) names the rejection.  Returns the batch
-    with ``rejected_by``.
+    first such rule (in the given order) names the rejection.  ``audit`` is the state of
+    the rules so far (``stored_audit``); without it the whole database is audited.
+    Returns the batch with ``rejected_by``.
     """
-    key = batch.columns[0]
     hosted = [r for r in rules if r.host == host]
     if not hosted:
         return batch.withColumn("rejected_by", F.lit(None).cast("string"))
-    audit = audit_rules(db, hosted)
-    scoped = db.with_table(host, batch)
-    keys = batch.select(key).distinct()
-    hits = None
-    for i, rule in enumerate(hosted):
-        already_broken = (
-            audit.filter((F.col("rule") == rule.name) & (F.col("mode") == rule.mode))
-            .select(F.max(F.col("violated").cast("int")))
-            .scalar()
-        )
-        every = keys.filter(already_broken == 1)
-        if key in rule.output:
-            every = every.unionByName(violations(scoped, rule).select(key).distinct())
-        tagged = every.withColumn("_pos", F.lit(i))
-        hits = tagged if hits is None else hits.unionByName(tagged)
-    first = hits.groupBy(key).agg(F.min("_pos").alias("_pos"))
-    return batch.join(first, key, "left").withColumn("rejected_by", _rule_name(hosted)).drop("_pos")
+    state = audit_rules(db, hosted) if audit is None else audit
+    broken = {(r["rule"], r["mode"]) for r in state.where("violated").select("rule", "mode").collect()}  # one row per rule
+    last = next((i for i, r in enumerate(hosted) if (r.name, r.mode) in broken), None)
+    # Rules behind one that rejects everything cannot come first.
+    first = first_broken(db, host, batch, hosted[:last])
+    position = F.coalesce("_pos", F.lit(last).cast("int"))
+    return batch.join(first, batch.columns[0], "left").withColumn("_pos", position).withColumn("rejected_by", _rule_name(hosted)).drop("_pos")
 
 
 def _rule_name(rules: Sequence[Rule]) -> Column:
@@ -402,7 +440,12 @@ rule_membership_min_age_intended_job = _rule_job(membership_min_age, "intended")
 rule_download_curfew_job = _rule_job(download_curfew, "as_written")
 rule_download_curfew_intended_job = _rule_job(download_curfew, "intended")
 rule_survey_tenure_job = _rule_job(survey_tenure, "as_written")
-rule_survey_tenure_intended_job = _rule_job(survey_tenure, "intended")
+
+
+def rule_survey_tenure_intended_job(spark: SparkSession, root: str) -> DataFrame:
+    """Survey responses of a state's viewers whose closed membership lasted under twelve months."""
+    db = open_tables(spark, root)
+    return survey_tenure_responses(db, db.customer_survey_response).select("customer_survey_response_id", "customer_id")
 
 
 def audit_rules_job(spark: SparkSession, root: str) -> DataFrame:
@@ -466,3 +509,9 @@ AUDIT_RULES_SQL = " UNION ALL ".join(
     f"count(*) > 0 AS violated, CAST(count(*) AS BIGINT) AS violations FROM ({RULE_SQL[k]})"
     for k in _AUDITED
 )
+
+# Responses, not memberships, so the audit above does not count them.
+SURVEY_TENURE_RESPONSES_SQL = f"""
+SELECT customer_survey_response_id, customer_id
+FROM customer_survey_response WHERE customer_id IN (SELECT v.customer_id {_MEM} WHERE lower(rtrim(v.state)) = 'wa' AND m.end_date < m.begin_date + INTERVAL 12 MONTH)
+"""

@@ -3,7 +3,8 @@
 ``load_surveys`` stores a survey date as midnight of that day and rejects rows
 missing a date or name.  ``load_questions`` resolves each question's type by
 name; like a multi-row INSERT whose subquery finds no type, one unknown type
-fails the whole batch and nothing is written.
+fails the whole batch and nothing is written.  ``load_question_batches`` does the same for
+many such batches at once.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.names import name_key
-from reelhouse.operators.loading import LoadSpec, load
+from reelhouse.operators.loading import LoadSpec, Lookup, load, validate
+from reelhouse.operators.resolve import KeyPart
 
 
 def load_surveys(batch: DataFrame, surveys: DataFrame) -> DataFrame:
@@ -55,3 +57,22 @@ def load_questions(batch: DataFrame, question_types: DataFrame, questions: DataF
     resolved = keyed.join(types, "_k").drop("_k")
     spec = LoadSpec(target_id="question_id", required=["question_name"], cuts={"question_name": 150})
     return load(resolved, spec, questions, "new_question_id")
+
+
+def load_question_batches(batch: DataFrame, question_types: DataFrame, questions: DataFrame) -> DataFrame:
+    """Questions entered in many batches: seq, new_question_id, question_type_id and reject_reason.
+
+    ``batch`` has seq, question_name, type_name and ``entered``, which is equal for the questions of one
+    batch.  A question without name, or whose type is unknown or ambiguous, refuses its whole
+    batch: the others in it get the reason 'refused:batch'.
+    """
+    spec = LoadSpec(
+        target_id="question_id", required=["question_name"], cuts={"question_name": 150},
+        lookups=[Lookup("question_type", question_types, [KeyPart("type_name", "question_type_name", True)], "question_type_id", "question_type_id")],
+    )
+
+    def refused(valid: DataFrame) -> DataFrame:
+        failed = validate(batch, spec).where("reject_reason is not null").select(F.col("entered").alias("failed")).distinct()
+        return valid.join(failed, F.col("entered").eqNullSafe(F.col("failed"))).select("seq", F.lit("refused:batch").alias("rule_reason"))
+
+    return load(batch, spec, questions, "new_question_id", refused).select("seq", "new_question_id", "question_type_id", "reject_reason")

@@ -68,7 +68,7 @@ WRITTEN_SCHEMAS: dict[str, T.StructType] = {
     ),
     "survey": _schema(("survey_id", L), ("survey_name", S), ("survey_date", TS)),
     "question_type": _schema(("question_type_id", L), ("question_type_name", S)),
-    "question": _schema(("question_id", L), ("question_type_id", L), ("question_name", S)),
+    "question": _schema(("question_id", L), ("question_type_id", L), ("question_name", S), ("question_date", TS)),
     "customer_survey_response": _schema(
         ("customer_survey_response_id", L), ("customer_id", L), ("survey_question_id", L),
         ("survey_id", L), ("question_id", L), ("response", S),
@@ -97,6 +97,7 @@ RUN_SCHEMAS: dict[str, T.StructType] = {
     "book_keys": _schema(("url", S), ("book_id", L)),
     "book_genre": _schema(("book_genre_id", L), ("genre_name", S), ("genre_key", S)),
     "book_versions": _schema(*_BOOK_VERSION, ("last_page_id", L)),
+    "rule_counts": _schema(("rule", S), ("mode", S), ("violations", L)),
     "loaded_download": _schema(*_DOWNLOAD, ("arrived", S)),
     "waiting": _schema(*_DOWNLOAD, ("arrived", S), ("waiting_for", S)),
 }

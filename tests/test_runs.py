@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.ids import rank_by, running_sums
 from reelhouse.operators.loading import put_runs
-from reelhouse.plans import book_updates, signups
+from reelhouse.plans import audience_sets, book_updates, quarantine, rules, signups
+from reelhouse.sources.schemas import SCHEMAS
+from reelhouse.sources.tables import open_tables
+from tablehelp import duck_rows, sf_dir, spark_rows
 
 BORN = dt.date(1990, 1, 1)
 SIGNUPS = "seq long, load_batch string, cust_fname string, cust_lname string, cust_dob date"
@@ -112,3 +115,66 @@ def test_running_sums_and_ranks_with_heavy_ties(spark):
         assert summed[k] == total
     ranks = {(r.v, r.rank) for r in rank_by(rows, "v").collect()}
     assert ranks == {(0, 1), (1, 168), (2, 335), (7, 501)}
+
+
+def test_waiting_downloads_load_once_their_membership_is_stored(spark, out):
+    at = lambda month: dt.datetime(2024, month, 5)
+    listings = spark.createDataFrame([(1,)], "platform_episode_id long")
+    # Made up: download 3 is delivered twice, 4 has no listing, 5 no membership at all.
+    downloads = spark.createDataFrame(
+        [(1, 1, 10, at(1)), (2, 1, 20, at(1)), (3, 1, 30, at(2)), (3, 1, 30, at(2)), (4, 9, 10, at(2)), (5, 1, 99, at(2)), (6, 1, 10, at(3))],
+        SCHEMAS["download_episode"],
+    ).withColumn("load_batch", F.date_format("download_date_time", quarantine.MONTH))
+    memberships = spark.createDataFrame(
+        [(10, 1, None, None, None, dt.date(2024, 1, 9), None), (20, 1, None, None, None, dt.date(2024, 2, 1), None), (30, 2, None, None, None, dt.date(2024, 4, 1), None)],
+        SCHEMAS["membership"],
+    ).withColumn("load_batch", F.date_format("begin_date", quarantine.MONTH))
+    first = lambda month: dt.date(2024, month, 1)
+    states = []
+    for months in (["2024-01"], ["2024-02"], ["2024-02"], ["2024-03", "2024-04"], ["2024-03", "2024-04"]):
+        due = F.col("load_batch").isin(months)
+        quarantine.load_months(memberships.where(due), downloads.where(due), listings, out)
+        states.append({r[0]: tuple(r)[1:] for r in quarantine.arrivals(spark, out).collect()})
+    assert states[0] == {1: (first(1), first(1), None), 2: (first(1), None, "membership")}
+    assert states[1] == states[2] and states[1][2] == (first(1), first(2), None)
+    assert states[3] == states[4] == states[2] | {3: (first(2), first(4), None), 6: (first(3), first(3), None)}
+    assert states[4][4] == (first(2), None, "listing") and states[4][5] == (first(2), None, "membership")
+    loaded = [r[0] for r in spark.read.parquet(f"{out}/download_episode").select("download_episode_id").collect()]
+    assert sorted(loaded) == [1, 2, 3, 6]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_violations_counted_by_batch_equal_an_audit(spark, out, scale):
+    db = open_tables(spark, sf_dir(scale))
+    rules_of = lambda rows: sorted(map(tuple, rows.collect()))
+    rules.add_rule_counts(db, "cast_credit", db.cast_credit, out, "all")
+    for part in (0, 1, 2, 1):
+        rules.add_rule_counts(db, "download_episode", db.download_episode.where(F.col("download_episode_id") % 3 == part), out, str(part))
+        rules.add_rule_counts(db, "membership", db.membership.where(F.col("membership_id") % 3 == part), out, str(part))
+    assert rules_of(rules.stored_audit(spark, out)) == rules_of(rules.audit_rules(db))
+    batch, written = db.download_episode.where("download_episode_id < 500"), [r for r in rules.default_rules() if r.mode == "as_written"]
+    gates = [rules.enforce_rules_as_written(db, "download_episode", batch, written, audit) for audit in (None, rules.stored_audit(spark, out))]
+    assert rules_of(gates[0].select("download_episode_id", "rejected_by").fillna("")) == rules_of(gates[1].select("download_episode_id", "rejected_by").fillna(""))
+
+
+def test_a_gated_batch_that_runs_again_is_stored_once(spark, out):
+    db = open_tables(spark, sf_dir("sf0.001"))
+    batch = db.download_episode.where("download_episode_id < 900")
+    for _ in range(2):
+        rules.enforce_download_rules(db, batch, out, "first")
+    stored = [spark.read.parquet(f"{out}/{name}").count() for name in ("download_episode", "download_rejects")]
+    assert min(stored) > 0 and sum(stored) == batch.count()
+
+
+def test_audience_sets_answer_any_union(spark):
+    root = sf_dir("sf0.001")
+    sets = audience_sets.viewer_sets(open_tables(spark, root), ["platform_id", "series_id"]).cache()
+    path = """FROM download_episode JOIN platform_episode USING (platform_episode_id) JOIN tv_platform USING (platform_id)
+      JOIN tv_episode USING (episode_id) JOIN tv_series USING (series_id) JOIN tv_language USING (language_id)
+      JOIN membership USING (membership_id) JOIN viewer USING (customer_id)"""
+    some = sets.where("platform_id in (2, 3) and series_id in (1, 2, 5) and genre_id is null")
+    want = duck_rows(root, f"SELECT series_id, count(DISTINCT customer_id), count(DISTINCT download_episode_id) {path} WHERE platform_id IN (2, 3) AND series_id IN (1, 2, 5) GROUP BY 1")
+    assert spark_rows(audience_sets.audiences(some, "series_id")) == want and want
+    tagged = audience_sets.audiences(sets.where("genre_id in (1, 2, 3)")).first()["viewers"]
+    assert [(tagged,)] == duck_rows(root, f"SELECT count(DISTINCT customer_id) {path} JOIN episode_genre USING (episode_id) WHERE genre_id IN (1, 2, 3)")
+    assert spark_rows(audience_sets.audience_cube_job(spark, root)) == duck_rows(root, audience_sets.AUDIENCE_CUBE_SQL)
