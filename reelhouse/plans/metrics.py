@@ -24,6 +24,7 @@ from reelhouse.functions.dates import age_cutoff, as_midnight
 from reelhouse.functions.names import name_eq
 from reelhouse.plans.paths import (
     downloads_per_customer,
+    downloads_per_membership,
     genre_tags,
     listings,
     members,
@@ -185,6 +186,19 @@ def viewer_computed_columns(
 # Global values on every viewer row.
 
 
+def _audience(
+    db: Tables, listing_filter: Column | None = None, member_filter: Column | None = None, genre: str | None = None
+) -> DataFrame:
+    """(customer_id, n): the joined download rows of each membership, with its viewer.
+
+    Downloads are counted per membership before they meet the memberships, so that a
+    listing that everyone watches is a partial count in each task and not a hot key.
+    """
+    people = members(db) if member_filter is None else members(db).filter(member_filter)
+    counts = downloads_per_membership(db, listing_filter, genre)
+    return counts.join(people.select("membership_id", "customer_id"), "membership_id").select("customer_id", "n")
+
+
 def title_genre_downloads(
     db: Tables,
     title: str = "Harbor Lights: Pilot",
@@ -196,9 +210,9 @@ def title_genre_downloads(
     viewer.  intended: distinct viewers who downloaded an episode of ``series``
     tagged with the genre, on every viewer."""
     if mode == "as_written":
-        rows = viewing(db, listing_filter=name_eq("episode_name", title), genre=genre)
-        return _global_per_viewer(db, rows.agg(F.count("*")).scalar())
-    rows = viewing(db, listing_filter=name_eq("series_name", series), genre=genre)
+        rows = _audience(db, name_eq("episode_name", title), genre=genre)
+        return _global_per_viewer(db, rows.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar())
+    rows = _audience(db, name_eq("series_name", series), genre=genre)
     return _global_per_viewer(db, rows.agg(F.countDistinct("customer_id")).scalar())
 
 
@@ -264,7 +278,7 @@ def total_memberships_by_age(
 
 def _sum_or_distinct(rows: DataFrame, mode: str) -> DataFrame:
     if mode == "as_written":
-        return _one_row(rows.agg(F.sum("customer_id")))
+        return _one_row(rows.agg(F.sum(F.col("customer_id") * F.col("n"))))
     return _one_row(rows.agg(F.countDistinct("customer_id")))
 
 
@@ -273,28 +287,25 @@ def total_state_platform_audience(
 ) -> DataFrame:
     """Sum of viewer ids (as written) or distinct viewers (intended) over a state's
     downloads from a platform."""
-    rows = viewing(
-        db, listing_filter=name_eq("platform_name", platform), member_filter=name_eq("state", state)
-    )
+    rows = _audience(db, name_eq("platform_name", platform), name_eq("state", state))
     return _sum_or_distinct(rows, mode)
 
 
 def total_series_audience(db: Tables, series: str = "Harbor Lights", mode: str = "as_written") -> DataFrame:
     """Sum of viewer ids (as written) or distinct viewers (intended) over a series' downloads."""
-    return _sum_or_distinct(viewing(db, listing_filter=name_eq("series_name", series)), mode)
+    return _sum_or_distinct(_audience(db, name_eq("series_name", series)), mode)
 
 
 def total_genre_audience(db: Tables, genre: str = "Horror", mode: str = "as_written") -> DataFrame:
     """Sum of viewer ids once per (download, tag) (as written) or distinct viewers of a genre."""
-    return _sum_or_distinct(viewing(db, genre=genre), mode)
+    return _sum_or_distinct(_audience(db, genre=genre), mode)
 
 
 def total_title_genre_ids(
     db: Tables, title: str = "Harbor Lights: Pilot", genre: str = "Comedy"
 ) -> DataFrame:
     """Sum of viewer ids over (download, tag) rows of an episode title and a genre."""
-    rows = viewing(db, listing_filter=name_eq("episode_name", title), genre=genre)
-    return _one_row(rows.agg(F.sum("customer_id")))
+    return _sum_or_distinct(_audience(db, name_eq("episode_name", title), genre=genre), "as_written")
 
 
 def total_both_platform_ids(db: Tables, first: str = "Streamora", second: str = "Velvet Box") -> DataFrame:

@@ -107,6 +107,20 @@ def test_both_platforms_metrics(db):
     assert _rows(M.total_both_platform_ids(db)) == [(None,)]
 
 
+def test_totals_have_literal_answers(db):
+    value = lambda total: total.first()[0]
+    # The Texan (id 1) made all four download rows: three of the twice-tagged pilot, one of Uno.
+    assert (value(M.total_series_audience(db)), value(M.total_series_audience(db, mode="intended"))) == (3, 1)
+    assert (value(M.total_genre_audience(db)), value(M.total_genre_audience(db, mode="intended"))) == (6, 1)
+    assert (value(M.total_state_platform_audience(db)), value(M.total_state_platform_audience(db, mode="intended"))) == (3, 1)
+    assert value(M.total_title_genre_ids(db, "pilot", "Horror")) == 6
+    assert value(M.total_title_genre_ids(db, "pilot", "Comedy")) is None
+    assert _rows(M.title_genre_downloads(db, "Pilot", "Horror")) == [(1, 6), (2, 6)]
+    assert _rows(M.title_genre_downloads(db, genre="Horror", mode="intended")) == [(1, 1), (2, 1)]
+    # Adults: one membership of viewer 1 and two of viewer 2.
+    assert (value(M.total_memberships_by_age(db)), value(M.total_memberships_by_age(db, mode="intended"))) == (5, 0)
+
+
 def test_shared_title_is_ambiguous(db, spark):
     probes = spark.createDataFrame([(1, "Pilot"), (2, "uno "), (3, None)], "seq long, episode_name string")
     assert _rows(resolve_names(db, "episode", probes)) == [(1, None, "ambiguous"), (2, 102, "ok"), (3, None, "missing")]

@@ -37,6 +37,13 @@ def test_rule_matches_sql(spark, scale, name):
     assert spark_rows(JOBS[name](spark, root)) == duck_rows(root, R.RULE_SQL[name])
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_intended_tenure_rule_returns_responses(spark, scale):
+    root = sf_dir(scale)
+    got = spark_rows(R.rule_survey_tenure_intended_job(spark, root))
+    assert got == duck_rows(root, R.SURVEY_TENURE_RESPONSES_SQL) and got
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_audit_matches_sql(spark, scale):
     root = sf_dir(scale)
