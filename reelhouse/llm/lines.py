@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words as W
-from reelhouse.llm.sampling import bounded_sample
+from reelhouse.llm.sampling import labelled_texts
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -217,11 +217,8 @@ def fit(docs: DataFrame, quality: DataFrame, max_bytes: int = TRAINING_BYTES) ->
     texts, so the model learns what sets the other lines apart.  Without labelled texts
     every line is content.
     """
-    labelled = docs.select("doc_id", "text").join(
-        quality.where(F.col("quality").isNotNull()).select("doc_id", "quality"), "doc_id"
-    )
-    sized = labelled.where(F.length("text") > 0).withColumn("_rh_size", F.octet_length("text"))
-    rows = bounded_sample(sized, "doc_id", "_rh_size", max_bytes).select("text", "quality").toArrow().combine_chunks()
+    known = quality.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    rows = labelled_texts(docs, known, max_bytes).select("text", "quality").toArrow().combine_chunks()
     good = rows["quality"].to_numpy().astype(np.int64)
     measures, bounds, labels = [np.zeros((0, len(MEASURES)))], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
     for block in W.blocks(rows["text"]):

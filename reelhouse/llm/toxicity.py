@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words as W
-from reelhouse.llm.sampling import bounded_sample
+from reelhouse.llm.sampling import labelled_texts
 
 WINDOW = 32
 STRIDE = 24
@@ -275,9 +275,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_bytes: int = TRAINING_BYTES) ->
     begins and calls nothing toxic.
     """
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("_rh_toxic"))
-    rows = docs.select("doc_id", "text").where(F.length("text") > 0).join(known, "doc_id")
-    sized = rows.withColumn("_rh_size", F.octet_length("text"))
-    sample = bounded_sample(sized, "doc_id", "_rh_size", max_bytes).select("doc_id", "text", "_rh_toxic")
+    sample = labelled_texts(docs, known, max_bytes)
     table = sample.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     return train(table["text"], table["_rh_toxic"].to_numpy().astype(np.float32))
 
