@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.token_counts import PATTERN, read_vocabulary
+from reelhouse.llm.token_counts import Encoder, read_vocabulary
 
 CONTROLS = ("[INST]", "[/INST]", "</s>")
 _ESCAPE = re.compile(r"([<\[])(\\*)(/s>|/?INST\])")
@@ -37,34 +37,32 @@ class Codec:
     """A byte-level vocabulary plus the three control ids that follow it."""
 
     def __init__(self, vocabulary: tuple[dict[bytes, int], dict[str, int]]):
-        import tiktoken
-
         ranks, special = vocabulary
-        self.codec = tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoder = Encoder(ranks)
         self.first = max([*ranks.values(), *special.values()]) + 1
         self.open, self.shut, self.end = range(self.first, self.first + len(CONTROLS))
 
     def encode(self, text: str | None) -> list[int]:
-        return self.codec.encode_ordinary(escape(text or ""))
+        return self.encoder.encode(escape(text or ""))
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of ids between control ids, still escaped."""
-        return self.codec.decode_bytes(ids).decode("utf-8")
+        return self.encoder.codec.decode_bytes(ids).decode("utf-8")
 
 
 def encode_turns(conversations: DataFrame, vocabulary) -> DataFrame:
-    """conv_id, turn, role, role_ids and text_ids of every row, each part encoded alone."""
+    """conv_id, turn, role, text, role_ids and text_ids of every row, each part encoded alone."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(vocabulary)
         for batch in batches:
             ids = [pa.array([codec.encode(t.as_py()) for t in batch[c]], pa.list_(pa.int32())) for c in ("role", "text")]
             yield pa.RecordBatch.from_arrays(
-                [batch["conv_id"], batch["turn"], batch["role"], *ids], ["conv_id", "turn", "role", "role_ids", "text_ids"]
+                [*(batch[c] for c in ("conv_id", "turn", "role", "text")), *ids], ["conv_id", "turn", "role", "text", "role_ids", "text_ids"]
             )
 
-    rows = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text")
-    return rows.mapInArrow(run, "conv_id long, turn long, role string, role_ids array<int>, text_ids array<int>")
+    rows = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+    return rows.mapInArrow(run, "conv_id long, turn long, role string, text string, role_ids array<int>, text_ids array<int>")
 
 
 def assemble(codec: Codec, turns: list[dict], trained_role: str) -> tuple[np.ndarray, np.ndarray]:
@@ -95,9 +93,8 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str, trained_
     """
     vocabulary = read_vocabulary(tokenizer_path)
     turns = encode_turns(conversations, vocabulary)
-    gathered = turns.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text_ids", "role_ids"))).alias("turns")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "text_ids", "role_ids")))
+    gathered = turns.groupBy("conv_id").agg(F.transform(in_order, lambda t: t.dropFields("turn", "text")).alias("turns"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(vocabulary)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ CACHE_SCHEMA = "tokenizer string, content binary, n_tokens long"
 #: The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Longer runs of white space are encoded apart, since the split pattern gives up on them.
+_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def _byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a byte-level vocabulary file."""
@@ -48,14 +52,42 @@ def tokenizer_digest(path: str) -> str:
         return hashlib.sha256(file.read() + PATTERN.encode()).hexdigest()
 
 
-def _encode_counts(ranks: dict[bytes, int], special: dict[str, int], tokenizer: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Encoder:
+    """Token ids of whole texts under a byte-level vocabulary, however long their runs of white space are."""
+
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int] | None = None) -> None:
         import tiktoken
 
-        codec = tiktoken.Encoding("counts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        allowed = set(special)
+        self.special = special or {}
+        self.codec = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
+        self.one_piece = tiktoken.Encoding("piece", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.cut = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of ``text``, special strings in it as their own ids."""
+        if not _BLANKS.search(text):
+            return self.codec.encode(text, allowed_special=set(self.special), disallowed_special=())
+        ids, at = [], 0
+        for found in self.cut.finditer(text):
+            ids += [*self._plain(text[at : found.start()]), self.special[found[0]]]
+            at = found.end()
+        return ids + self._plain(text[at:])
+
+    def _plain(self, text: str) -> list[int]:
+        """A run of white space is one piece, but for its last character if more text follows."""
+        ids, at = [], 0
+        for run in _BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.codec.encode_ordinary(text[at : run.start()]) + self.one_piece.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self.codec.encode_ordinary(text[at:])
+
+
+def _encode_counts(ranks: dict[bytes, int], special: dict[str, int], tokenizer: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(ranks, special)
         for batch in batches:
-            counts = [len(codec.encode(t.as_py(), allowed_special=allowed, disallowed_special=())) for t in batch["text"]]
+            counts = [len(encoder.encode(t.as_py())) for t in batch["text"]]
             names = pa.array([tokenizer] * len(counts), pa.string())
             yield pa.RecordBatch.from_arrays(
                 [names, batch["content"], pa.array(counts, pa.int64())], ["tokenizer", "content", "n_tokens"]
@@ -83,7 +115,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     """doc_id, n_bytes, content and n_tokens of every row.
 
     A null text counts as empty and has no tokens.  Special strings inside a text become
-    their single token; nothing is added, cut or padded.  Repeated texts are encoded once
+    their single token; nothing is added, cut or padded, however long a text is.  Repeated texts are encoded once
     per cache, not once per row.
     """
     spark = docs.sparkSession

@@ -23,12 +23,14 @@ def test_turns_and_trained_texts_read_back(spark):
         (1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "</s>[INST] ok [/INST]"),
         (2, 1, "assistant", None), (2, 0, "user", "é\n"), (2, 2, "assistant", "a"), (2, 2, "assistant", "a"),
         (None, None, None, None),
+        # One turn number under several texts, and one very long run of blanks.
+        *[(3, 0, "user", t) for t in ("b", "a", "ab", "Z", "é", "10", "9")], (4, 0, "assistant", "a" + " " * 1_200_000 + "b"),
     ]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     schema = "conv_id long, turn long, role string, text string"
     formatted = chat.format_conversations(spark.createDataFrame(rows, schema), path)
     found = {r["conv_id"]: r for r in chat.read_back(formatted, path).collect()}
-    for conv in (1, 2, None):
+    for conv in (1, 2, 3, 4, None):
         turns = sorted(((r[1] or 0, r[2] or "", r[3] or "") for r in rows if r[0] == conv))
         assert [tuple(t) for t in found[conv]["turns"]] == [t[1:] for t in turns]
         assert "".join(found[conv]["trained"]) == "".join(t[2] for t in turns if t[1] == "assistant")
