@@ -32,7 +32,8 @@ from reelhouse.operators.ids import run_folder
 SHINGLE = 5
 PERCENT = 80
 ORDERS = 3
-FLUSH_TOKENS = 4 << 20
+FLUSH_TOKENS = 1 << 20  # that a task gathers before it sends them
+PART_TOKENS = 2 << 20  # that meet in one task
 STAR_ROUNDS = 3
 PARTNERS = 8  # sets that each set is compared with in one round; the last step has no limit
 BROADCAST_BYTES = 48 << 20
@@ -278,13 +279,14 @@ def components(links: DataFrame) -> DataFrame:
         mark = now
 
 
-def _may_link(x: str, y: str, percent: int) -> Column:
+def _may_link(x: str, y: str, percent: int, first: bool = False) -> Column:
     """Whether sets that share a token at these ranks can be similar enough.
 
     What they share is at most the tokens before the rank in both, this one, and those behind
-    it in both; sets of too different sizes never link.
+    it in both; sets of too different sizes never link.  ``first`` asks whether they can with
+    this as the first token that they share, which holds at one token of every pair that links.
     """
-    before = F.least(f"{x}.rank", f"{y}.rank")
+    before = F.lit(0) if first else F.least(f"{x}.rank", f"{y}.rank")
     behind = F.least(F.col(f"{x}.shared") - F.col(f"{x}.rank"), F.col(f"{y}.shared") - F.col(f"{y}.rank"))
     sizes = F.col(f"{x}.size") + F.col(f"{y}.size")
     return (100 + percent) * (before + behind) >= percent * sizes
@@ -312,7 +314,7 @@ def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
             pairs = near.groupBy(F.col("x.set_key").alias("a")).agg(some.alias("some")).select("a", F.explode("some.key").alias("b"))
         else:
             left = placed.join(of_token.select("token"), "token", "left_semi").select("token", one.alias("x")).checkpoint()
-            both = left.join(left.select("token", F.col("x").alias("y")), "token").where("x.group < y.group").where(_may_link("x", "y", percent))
+            both = left.join(left.select("token", F.col("x").alias("y")), "token").where("x.group < y.group").where(_may_link("x", "y", percent, first=True))
             pairs = both.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = verify(pairs, sets, percent).checkpoint()
@@ -332,7 +334,7 @@ def link(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-copies")
     describe_sets(docs).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + (rows.agg(F.sum("n_shingles")).first()[0] or 0) // PART_TOKENS
     shared_tokens(docs, parts, percent).write.parquet(f"{folder}/sets")
     groups = link_sets(spark.read.parquet(f"{folder}/sets"), percent)
     sets = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least"))
