@@ -87,7 +87,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                 )
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
-    return rows.mapInArrow(run, "doc_id long, text_key long, n_shingles long, set_key long")
+    return rows.mapInArrow(W.tidy(run), "doc_id long, text_key long, n_shingles long, set_key long")
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -208,9 +208,9 @@ def shared_tokens(docs: DataFrame, parts: int, percent: int = PERCENT) -> DataFr
             columns = [pa.array(x[open_][a:b]) for x in (keys, size, np.minimum(prefix, shared))]
             yield pa.RecordBatch.from_arrays([*columns, lists], ["set_key", "size", "prefix", "tokens"])
 
-    packed = docs.select("text").mapInArrow(send, _PACKED).repartitionById(parts, "part")
-    returned = packed.mapInArrow(count, _PACKED).repartitionById(parts, "part")
-    return returned.mapInArrow(gather, "set_key long, size long, prefix long, tokens array<long>")
+    packed = docs.select("text").mapInArrow(W.tidy(send), _PACKED).repartitionById(parts, "part")
+    returned = packed.mapInArrow(W.tidy(count), _PACKED).repartitionById(parts, "part")
+    return returned.mapInArrow(W.tidy(gather), "set_key long, size long, prefix long, tokens array<long>")
 
 
 def _linked(percent: int):
@@ -255,7 +255,7 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFra
             pairs = pairs.join(own, side).where(near)
         else:
             pairs = pairs.join(own, side)
-    return pairs.mapInArrow(_linked(percent), "a long, b long")
+    return pairs.mapInArrow(W.tidy(_linked(percent)), "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:

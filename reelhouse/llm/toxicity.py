@@ -298,4 +298,4 @@ def score(docs: DataFrame, net: Network) -> DataFrame:
                 scores[row:last] = _sigmoid(np.maximum(top_windows(net.all_windows(x), x.text, last - row), -700))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "toxicity"])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(W.tidy(run), schema)

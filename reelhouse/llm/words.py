@@ -9,7 +9,8 @@ its own), which bounds a task's memory whatever the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -169,3 +170,19 @@ def window_starts(word_bounds: np.ndarray, size: int) -> np.ndarray:
 def schema_with(docs: DataFrame, added: str) -> StructType:
     """The columns of ``docs`` followed by those of a schema string."""
     return StructType([*docs.schema.fields, *StructType.fromDDL(added).fields])
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, handing the memory that it freed back to the system when a task ends.
+
+    Spark keeps Python workers for later tasks, and without this an idle one keeps a few hundred MB.
+    """
+
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+        if trim:
+            trim(0)
+
+    return wrapped
