@@ -9,6 +9,9 @@ every text can be restored exactly.
 
 No piece of a usual vocabulary joins the end of a word to the next space, so texts are cut
 there and each distinct word of a block is solved once, all of them side by side in numpy.
+Long runs without a blank, as in encoded data or Chinese text, are cut into parts as well.
+Pieces stand in the order of merges exactly when every two neighbours do, so only borders
+where two parts do not fit are solved again, with more text around them each time.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from reelhouse.llm import words as W
 SPACE = "▁"  # stands for a space inside pieces
 BLOCK_BYTES = 4 << 20
 CELLS = 4 << 20  # positions that are solved side by side
+PART_BYTES = 128  # of a long word that are solved in step
+WIDEST = 8192  # text around a border that does not fit, before the whole word is solved again
 ENCODED = "doc_id long, n_pieces long, pieces array<int>, restored boolean"
 
 
@@ -180,22 +185,74 @@ def automaton(vocabulary: Vocabulary) -> Automaton:
 
 def best_pieces(auto: Automaton, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(piece ids, offsets): the best pieces of each byte range, one range after another."""
+    long = (ends - starts > 2 * PART_BYTES) & (auto.merges is not None)
+    short, long = np.flatnonzero(~long), np.flatnonzero(long)
+    long = long[np.argsort(starts[long])]
+    counts = np.zeros(len(starts), np.int64)
+    ids, counts[short] = _side_by_side(auto, raw, starts[short], ends[short])
+    long_ids, counts[long] = _in_parts(auto, raw, starts[long], ends[long])
+    offsets = np.concatenate([[0], np.cumsum(counts)])
+    out = np.empty(int(offsets[-1]), np.int32)
+    out[_ranges(offsets[short], counts[short])] = ids
+    out[_ranges(offsets[long], counts[long])] = long_ids
+    return out, offsets
+
+
+def _side_by_side(auto: Automaton, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(piece ids, number per range), ranges of like length together."""
     lengths = ends - starts
     order = np.argsort(-lengths, kind="stable")
-    found: list[np.ndarray] = []
+    found: list[np.ndarray] = [np.zeros(0, np.int32)]
     counts = np.zeros(len(starts), np.int64)
     row = 0
     while row < len(order):
         group = order[row : row + max(1, CELLS // (int(lengths[order[row]]) + 1))]
-        ids, own = _solve(auto, raw, starts[group], lengths[group])
+        ids, counts[group] = _solve(auto, raw, starts[group], lengths[group])
         found.append(ids)
-        counts[group] = own
         row += len(group)
     offsets = np.concatenate([[0], np.cumsum(counts)])
     out = np.empty(int(offsets[-1]), np.int32)
-    ids = np.concatenate(found) if found else np.zeros(0, np.int32)
-    out[_ranges(offsets[:-1][order], counts[order])] = ids
-    return out, offsets
+    out[_ranges(offsets[:-1][order], counts[order])] = np.concatenate(found)
+    return out, counts
+
+
+def _in_parts(auto: Automaton, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(piece ids, number per range) of long ranges in ascending order."""
+    if not len(starts):
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+    lengths = ends - starts
+    edges = _ranges(np.zeros(len(starts), np.int64), -(-lengths // PART_BYTES)) * PART_BYTES
+    edges += np.repeat(starts, -(-lengths // PART_BYTES))
+    edges = edges[(raw[edges] & 0xC0 != 0x80) | np.isin(edges, starts)]  # never inside a character
+    stops = np.minimum(np.append(edges[1:], ends[-1]), ends[np.searchsorted(starts, edges, side="right") - 1])
+    ids, counts = _side_by_side(auto, raw, edges, stops)
+    at = np.repeat(edges, counts) + _within(auto.length[ids], counts)
+    borders, width = np.setdiff1d(edges, starts), PART_BYTES
+    while True:
+        right = np.searchsorted(at, borders)
+        wrong = borders[~auto.merges.allow(ids[right - 1], ids[right])]
+        if not len(wrong):
+            return ids, np.diff(np.append(np.searchsorted(at, starts), len(at)))
+        word = np.searchsorted(starts, wrong, side="right") - 1
+        low = at[np.searchsorted(at, np.maximum(wrong - width, starts[word]), side="right") - 1]
+        place = np.searchsorted(at, wrong + width)
+        high = np.minimum(np.where(place < len(at), at[np.minimum(place, len(at) - 1)], ends[-1]), ends[word])
+        apart = np.append(True, low[1:] >= high[:-1])
+        low, high = low[apart], high[np.append(apart[1:], True)]
+        new, counts = _side_by_side(auto, raw, low, high)
+        region = np.searchsorted(low, at, side="right") - 1
+        kept = (region < 0) | (at >= high[region])
+        at = np.concatenate([at[kept], np.repeat(low, counts) + _within(auto.length[new], counts)])
+        ids = np.concatenate([ids[kept], new])
+        order = np.argsort(at, kind="stable")
+        at, ids = at[order], ids[order]
+        borders, width = np.setdiff1d(np.union1d(low, high), np.union1d(starts, ends)), 4 * width if width < WIDEST else len(raw)
+
+
+def _within(lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Where each piece starts in its own range."""
+    sums = np.concatenate([[0], np.cumsum(lengths)])
+    return sums[:-1] - np.repeat(sums[np.cumsum(counts) - counts], counts)
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
