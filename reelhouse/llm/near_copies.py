@@ -246,16 +246,20 @@ def _linked(percent: int):
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs (a, b) of set keys that link."""
-    small = (sets.agg(F.sum(8 * F.size("tokens") + 64)).first()[0] or 0) <= BROADCAST_BYTES
-    for side in "ab":
-        own = (F.broadcast(sets) if small else sets).select(*[F.col(c).alias(n) for c, n in (("set_key", side), ("size", f"size_{side}"), ("prefix", f"prefix_{side}"), ("tokens", f"tokens_{side}"))])
-        if side == "b":
-            near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-            pairs = pairs.join(own, side).where(near)
-        else:
-            pairs = pairs.join(own, side)
-    return pairs.mapInArrow(W.tidy(_linked(percent)), "a long, b long")
+    """The pairs (a, b) of set keys that link.
+
+    Later rounds ask about few of the sets, so the pairs go to the sets where their number
+    allows it, and only tokens of sets in a pair are shuffled.
+    """
+    pairs = pairs.checkpoint()
+    own, other = (
+        sets.select(F.col("set_key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("size", "prefix", "tokens")])
+        for side in "ab"
+    )
+    asked = other.join(_broadcast_if_small(pairs.select("b").distinct()), "b", "left_semi")
+    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    both = own.join(_broadcast_if_small(pairs), "a").join(asked, "b").where(near)
+    return both.mapInArrow(W.tidy(_linked(percent)), "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -350,7 +354,7 @@ def link(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def _broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Two-column keys, broadcast when their number shows that they are small."""
+    """Rows of one or two keys, broadcast when their number shows that they are small."""
     return F.broadcast(keys) if 64 * keys.count() <= BROADCAST_BYTES else keys
 
 
