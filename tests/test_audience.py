@@ -47,3 +47,21 @@ def test_churn_counts_only_other_memberships_within_the_period(spark):
     # Viewer 8 returns on day 30.  Viewer 9 returns on day 31, too late.  Viewer 7's membership 2
     # begins 30 days after its own end, which is no return, and membership 3 begins on day 31.
     assert [tuple(r) for r in got] == [("basic", day(2024, 1, 1), 4, 3, 1)]
+
+
+def test_retention_keeps_one_row_for_a_membership_and_five_years(spark):
+    at = dt.datetime
+    times = [at(2019, 12, 31, 23), at(2020, 1, 1), at(2020, 1, 31, 5), at(2021, 6, 2), at(2024, 12, 31), at(2025, 1, 1)]
+    rows = [(k, 1, 5, when) for k, when in enumerate(times)] + [(9, 1, 6, at(2020, 3, 1)), (10, 1, 7, at(2020, 3, 1)), (11, 1, 5, None)]
+    db = from_frames(spark, {
+        "download_episode": spark.createDataFrame(
+            rows, "download_episode_id long, platform_episode_id long, membership_id long, download_date_time timestamp_ntz"
+        ),
+        "membership": spark.createDataFrame([(5, 1), (6, 1), (7, 2)], "membership_id long, customer_id long"),
+        "viewer": spark.createDataFrame([(1,), (2,)], "customer_id long"),
+    })
+    held = A.download_months(db).where("membership_id = 5").selectExpr("period", "bit_count(months)").collect()
+    assert sorted(map(tuple, held)) == [(403, 1), (404, 3), (405, 1)]
+    got = sorted(map(tuple, A.viewer_retention(db).collect()))
+    first, other = dt.date(2019, 12, 1), dt.date(2020, 3, 1)
+    assert got == [(first, n, 1, 1) for n in (0, 1, 3, 18, 60, 61)] + [(other, 0, 1, 1)]
