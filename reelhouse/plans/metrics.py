@@ -30,6 +30,7 @@ from reelhouse.plans.paths import (
     members,
     per_viewer,
     viewing,
+    watched_ids,
 )
 from reelhouse.sources.tables import Tables, open_tables
 
@@ -328,20 +329,12 @@ APPROX_RSD = 0.01
 def approx_series_audience(db: Tables, rsd: float = APPROX_RSD) -> DataFrame:
     """Approximate distinct viewers per series, over all downloads.
 
-    (series, membership) pairs are deduplicated map-side before the membership
-    join; the sketches aggregate partially per task, so only small sketches
-    cross the network per series.
+    Each viewer's series are gathered first.  The pairs then go to their series, so
+    that a task holds the sketches of its own series and not one of every series.
     """
-    pairs = (
-        db.download_episode.select("platform_episode_id", "membership_id")
-        .join(listings(db).select("platform_episode_id", "series_id"), "platform_episode_id")
-        .select("series_id", "membership_id")
-        .distinct()
-    )
-    return (
-        pairs.join(members(db).select("membership_id", "customer_id"), "membership_id")
-        .groupBy("series_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("viewers"))
+    pairs = watched_ids(db, listings(db), "series_id")
+    return pairs.repartition("series_id").groupBy("series_id").agg(
+        F.approx_count_distinct("customer_id", rsd).cast("long").alias("viewers")
     )
 
 

@@ -6,6 +6,8 @@ import pytest
 
 from tablehelp import duck, duck_rows, sf_dir, spark_rows
 from reelhouse.plans import metrics as M
+from reelhouse.plans.paths import watched_ids
+from reelhouse.sources.tables import from_frames
 
 CASES = [
     (M.customer_platform_downloads_job, M.CUSTOMER_PLATFORM_DOWNLOADS_SQL),
@@ -68,3 +70,17 @@ def test_approx_audience_within_five_percent(spark, scale, job, sql, key):
     assert set(got) == set(exact)
     for k, e in exact.items():
         assert abs(got[k] - e) <= 0.05 * e, (k, got[k], e)
+
+
+def test_watched_ids_are_each_viewers_own_once(spark):
+    big = 10**15
+    series = {1: -1, 2: 0, 3: 63, 4: 64, 5: big}
+    db = from_frames(spark, {
+        "download_episode": spark.createDataFrame(
+            [(p, m) for p in (1, 2, 3, 4, 5, 5, 9) for m in (1, 2)] + [(3, 3), (4, 4), (4, 5)], "platform_episode_id long, membership_id long"
+        ),
+        "membership": spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, 99)], "membership_id long, customer_id long"),
+        "viewer": spark.createDataFrame([(7,), (8,)], "customer_id long"),
+    })
+    found = watched_ids(db, spark.createDataFrame(list(series.items()), "platform_episode_id long, series_id long"), "series_id")
+    assert sorted(map(tuple, found.collect())) == [*((7, s) for s in series.values()), (8, 63)]
