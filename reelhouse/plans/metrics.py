@@ -341,22 +341,12 @@ def approx_series_audience(db: Tables, rsd: float = APPROX_RSD) -> DataFrame:
 def approx_genre_audience(db: Tables, rsd: float = APPROX_RSD) -> DataFrame:
     """Approximate distinct viewers per genre, over all downloads of tagged episodes.
 
-    Downloads are mapped to (genre, membership) right after the listing and tag
-    joins (both on the small side) and deduplicated map-side in one shuffle,
-    then meet the membership side; sketches aggregate partially per task.
+    Each viewer's genres are gathered first; there are few genres, so their sketches
+    aggregate partially per task.
     """
     tags = genre_tags(db).select("episode_id", "genre_id")
-    pairs = (
-        db.download_episode.select("platform_episode_id", "membership_id")
-        .join(listings(db).select("platform_episode_id", "episode_id").join(tags, "episode_id"), "platform_episode_id")
-        .select("genre_id", "membership_id")
-        .distinct()
-    )
-    return (
-        pairs.join(members(db).select("membership_id", "customer_id"), "membership_id")
-        .groupBy("genre_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("viewers"))
-    )
+    pairs = watched_ids(db, listings(db).select("platform_episode_id", "episode_id").join(tags, "episode_id"), "genre_id")
+    return pairs.groupBy("genre_id").agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("viewers"))
 
 
 # ----------------------------------------------------------------------------
