@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tablehelp import sf_dir
-from reelhouse.plans import metrics, quality, reports, rules
+from reelhouse.plans import metrics, paths, quality, reports, rules
+from reelhouse.sources.tables import open_tables
 
 JOBS = [
     reports.series_audience_job,
@@ -40,3 +41,8 @@ def test_fact_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<platform_episode_id:bigint,membership_id:bigint>" in plan or (
         "platform_episode_id" in plan and "download_episode_id" not in plan
     )
+
+
+def test_downloads_are_not_sorted_to_find_their_listing(spark):
+    plan = _plan(paths.downloads_per_membership(open_tables(spark, sf_dir("sf0.001"))))
+    assert "ShuffledHashJoin [platform_episode_id" in plan
