@@ -218,25 +218,35 @@ def rank_series_by_runtime(db: Tables, mode: str = "as_written") -> DataFrame:
 def monthly_platform_downloads(db: Tables) -> DataFrame:
     """Downloads and distinct viewers per platform and calendar month, for trend reports.
 
-    Only downloads whose whole chain exists count.  The fact is reduced to one
-    row per (platform, month, membership) with a map-side partial count before
-    it meets the membership side, so the membership join sees far fewer rows
-    than there are downloads.
+    Only downloads whose whole chain exists count.  Listings and memberships are
+    hashed and the downloads stream past them, so no task sorts or holds its
+    downloads.  A viewer's months on a platform are the bits of one number until
+    all their downloads have met.
     """
     from reelhouse.plans.paths import listings, members
 
-    per_membership = (
+    day, no_month = F.to_date("download_date_time"), -1
+    seen = (
         db.download_episode.select("platform_episode_id", "membership_id", "download_date_time")
-        .join(listings(db).select("platform_episode_id", "platform_id"), "platform_episode_id")
-        .groupBy("platform_id", F.trunc(F.to_date("download_date_time"), "month").alias("month"), "membership_id")
-        .agg(F.count("*").alias("n"))
+        .join(listings(db).select("platform_episode_id", "platform_id").hint("shuffle_hash"), "platform_episode_id")
+        .select("membership_id", "platform_id", F.coalesce(12 * F.year(day) + F.month(day) - 1, F.lit(no_month)).alias("number"))
+        .join(members(db).select("membership_id", "customer_id").hint("shuffle_hash"), "membership_id")
+    )
+    downloads = seen.groupBy("platform_id", "number").agg(F.count("*").alias("downloads"))
+    place = F.pmod("number", F.lit(64))
+    months = seen.withColumns({"first": F.col("number") - place, "bit": place}).groupBy("customer_id", "platform_id", "first").agg(
+        F.bit_or(F.expr("shiftleft(1L, bit)")).alias("months")
+    )
+    bits = F.explode(F.expr("filter(sequence(0, 63), k -> getbit(months, k) = 1)"))
+    viewers = (
+        months.select("platform_id", "first", bits.alias("bit"))
+        .groupBy("platform_id", (F.col("first") + F.col("bit")).alias("number")).agg(F.count("*").alias("viewers"))
     )
+    month = F.when(F.col("number") != no_month, F.make_date(F.floor(F.col("number") / 12).cast("int"), F.pmod("number", F.lit(12)) + 1, F.lit(1)))
     return (
-        per_membership.join(members(db).select("membership_id", "customer_id"), "membership_id")
-        .groupBy("platform_id", "month")
-        .agg(F.sum("n").cast("long").alias("downloads"), F.countDistinct("customer_id").cast("long").alias("viewers"))
+        downloads.join(viewers, ["platform_id", "number"])
         .join(db.tv_platform.select("platform_id", "platform_name"), "platform_id")
-        .select("platform_id", "platform_name", "month", "downloads", "viewers")
+        .select("platform_id", "platform_name", month.alias("month"), "downloads", "viewers")
     )
 
 

@@ -46,3 +46,9 @@ def test_fact_scan_reads_only_needed_columns(spark):
 def test_downloads_are_not_sorted_to_find_their_listing(spark):
     plan = _plan(paths.downloads_per_membership(open_tables(spark, sf_dir("sf0.001"))))
     assert "ShuffledHashJoin [platform_episode_id" in plan
+
+
+def test_monthly_downloads_are_neither_sorted_nor_grouped_by_membership(spark):
+    plan = _plan(reports.monthly_platform_downloads_job(spark, sf_dir("sf0.001")))
+    assert "ShuffledHashJoin [platform_episode_id" in plan and "ShuffledHashJoin [membership_id" in plan
+    assert not any("HashAggregate(keys=" in line and "membership_id" in line for line in plan.splitlines())
