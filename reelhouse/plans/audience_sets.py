@@ -19,6 +19,7 @@ from reelhouse.plans.paths import genre_tags, listings
 from reelhouse.sources.tables import Tables, open_tables
 
 CUBE = ("country", "platform_id", "language_id")
+TASK_ROWS = 1_000_000  # downloads for each task
 
 
 def viewer_sets(db: Tables, by: Sequence[str]) -> DataFrame:
@@ -28,19 +29,23 @@ def viewer_sets(db: Tables, by: Sequence[str]) -> DataFrame:
     platform_id, series_id, language_id and episode_id.  Each combination has a row per genre, for
     the downloads tagged with it, and one with a null genre_id for all of its downloads.
     Repeated download rows count once; a download without its parents does not count.
+    The number of tasks follows that of the downloads, so that a task's share stays the same.
     """
     genres = genre_tags(db).groupBy("episode_id").agg(F.collect_set("genre_id").alias("genres"))
     shown = listings(db).join(genres, "episode_id", "left")
     people = db.membership.select("membership_id", "customer_id").join(
         db.viewer.select("customer_id", name_key("country").alias("country"), name_key("state").alias("state")), "customer_id"
     )
+    fact = db.download_episode.select("platform_episode_id", "membership_id", "download_episode_id")
+    tasks = 1 + fact.count() // TASK_ROWS
     downloads = (
-        db.download_episode.select("platform_episode_id", "membership_id", "download_episode_id").distinct()
+        fact.repartition(tasks, "download_episode_id").distinct()
         .groupBy("platform_episode_id", "membership_id").agg(F.count("*").alias("downloads"))
     )
     any_genre = F.array(F.lit(None).cast("long"))
     return (
-        downloads.join(shown, "platform_episode_id").join(people, "membership_id")
+        downloads.join(shown.hint("shuffle_hash"), "platform_episode_id").join(people.hint("shuffle_hash"), "membership_id")
+        .repartitionByRange(tasks, "customer_id")  # neighbouring viewers share bitmaps
         .groupBy(*by, "genres", "customer_id").agg(F.sum("downloads").alias("downloads"))
         .withColumn("genre_id", F.explode(F.concat(any_genre, F.coalesce("genres", F.array().cast("array<bigint>")))))
         .groupBy(*by, "genre_id", F.bitmap_bucket_number("customer_id").alias("bucket"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tablehelp import sf_dir
-from reelhouse.plans import metrics, paths, quality, reports, rules
+from reelhouse.plans import audience_sets, metrics, paths, quality, reports, rules
 from reelhouse.sources.tables import open_tables
 
 JOBS = [
@@ -52,3 +52,11 @@ def test_monthly_downloads_are_neither_sorted_nor_grouped_by_membership(spark):
     plan = _plan(reports.monthly_platform_downloads_job(spark, sf_dir("sf0.001")))
     assert "ShuffledHashJoin [platform_episode_id" in plan and "ShuffledHashJoin [membership_id" in plan
     assert not any("HashAggregate(keys=" in line and "membership_id" in line for line in plan.splitlines())
+
+
+def test_tasks_of_viewer_sets_follow_the_number_of_downloads(spark, monkeypatch):
+    db = open_tables(spark, sf_dir("sf0.001"))
+    monkeypatch.setattr(audience_sets, "TASK_ROWS", 1000)
+    tasks = 1 + db.download_episode.count() // 1000
+    plan = _plan(audience_sets.viewer_sets(db, audience_sets.CUBE))
+    assert tasks > 1 and plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
