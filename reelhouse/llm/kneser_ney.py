@@ -1,9 +1,10 @@
 """Quality of texts by their perplexity under a model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model over byte n-grams.  Spark counts the
-n-grams of the trusted texts and joins counts, context totals and lower orders, each
-partitioned by n-gram, into one probability for every n-gram.  The trusted text is bounded,
-and so is that table; tasks hold it as a hash table and score whole texts with it.
+n-grams of all trusted texts and joins counts, context totals and lower orders, each
+partitioned by n-gram, into one probability for every n-gram.  Tasks hold that table as a
+hash table and score whole texts with it.  Where it is too large for that, they hold its most
+frequent n-grams, and a join finds the probabilities of all others.
 
 A text is kept when its perplexity is about as near to the middle of the trusted texts in its
 language as theirs are.  Text that is far too regular fails as well as text that is far too odd.
@@ -12,7 +13,7 @@ language as theirs are.  Text that is far too regular fails as well as text that
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words as W
-from reelhouse.llm.sampling import labelled_texts
+from reelhouse.operators.ids import ensure_checkpoint_dir, run_folder
 
 ORDER = 5
-TRUSTED_BYTES = 16 << 20
+HELD_GRAMS = 1 << 20  # n-grams that each task holds, of 32 to 64 bytes
+BROADCAST_IDS = 500_000
 QUANTILES = (0.005, 0.995)
 POOLED_TEXTS = 50  # what all languages show about the spread weighs as much as so many texts of one's own
-COUNT_TASKS = 8  # the bounded training text is counted in this many parts
 PRIOR_BYTES = 40  # every text counts as this much longer, at its language's usual perplexity
 
 
@@ -155,16 +156,31 @@ class Table:
 
 @dataclass
 class Model:
-    """One table for each n-gram length: log probability and log share left to shorter ones."""
+    """One table for each n-gram length: log probability and log share left to shorter ones.
+
+    Where not all n-grams fit into the tables, these have only frequent ones of full length,
+    and ``stored`` has all, as ``probabilities`` gives them.
+    """
 
     tables: list[Table]
+    whole: bool = True
+    stored: DataFrame | None = None
+
+    @property
+    def order(self) -> int:
+        return len(self.tables) - 1
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Natural log probability of each n-gram's last byte after its other bytes."""
-        order = len(self.tables) - 1
+        """Natural log probability of each n-gram's last byte after its other bytes.
+
+        It is NaN where only ``stored`` can tell.
+        """
+        if not self.whole:
+            at = self.tables[self.order].find(grams)
+            return np.where(at >= 0, self.tables[self.order].values[at, 0], np.float32(np.nan))
         out = np.zeros(len(grams), np.float32)
         left = np.arange(len(grams))
-        for n in range(order, 0, -1):
+        for n in range(self.order, 0, -1):
             table, keys = self.tables[n], grams[left] & ((1 << 8 * n) - 1)
             at = table.find(keys)
             known = (at >= 0) & (table.values[at, 0] < 1)
@@ -175,22 +191,66 @@ class Model:
         out[left] -= np.log(256)
         return out
 
-    def per_text(self, raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Summed natural log probability of each text's bytes."""
-        grams, text = padded(raw, bounds, len(self.tables) - 1)
-        return np.bincount(text, self.log_probabilities(grams), minlength=len(bounds) - 1)
+    def per_text(self, raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Summed natural log probability of each text's bytes, and how many bytes it leaves out."""
+        grams, text = padded(raw, bounds, self.order)
+        found = self.log_probabilities(grams)
+        left = np.isnan(found)
+        return tuple(np.bincount(text, x, minlength=len(bounds) - 1) for x in (np.where(left, 0, found), left))
+
+    def left_out(self, raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, n-gram, occurrences) of all that ``per_text`` leaves out."""
+        grams, text = padded(raw, bounds, self.order)
+        left = np.isnan(self.log_probabilities(grams))
+        grams, text = grams[left], text[left]
+        order = np.lexsort((grams, text))
+        grams, text = grams[order], text[order]
+        first = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (text[1:] != text[:-1]))[: len(grams)])
+        return text[first], grams[first], np.diff(np.append(first, len(grams)))
+
+
+def _tables(rows: DataFrame, order: int) -> list[Table]:
+    found = rows.select("n", "gram", "p", "back").toArrow()
+    n, gram, p, back = (found[c].to_numpy() for c in ("n", "gram", "p", "back"))
+    values = np.stack([np.where(np.isnan(p), 2, np.log(np.where(np.isnan(p), 1, p))), np.log(np.where(np.isnan(back), 1, back))], 1)
+    return [Table(gram[n == k], values[n == k]) for k in range(order + 1)]
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_bytes: int = TRUSTED_BYTES, order: int = ORDER) -> Model:
-    """Learn from half of the texts that are labelled good (quality 1), ``max_bytes`` at most.
+def fit(docs: DataFrame, labels: DataFrame, held_grams: int = HELD_GRAMS, order: int = ORDER) -> Model:
+    """Learn from half of the texts that are labelled good (quality 1).
 
     The other half sets the limits in ``judge``: a model finds its own training texts too likely.
+    ``held_grams`` bounds what tasks hold, not what is learnt.
     """
-    sample = labelled_texts(docs.where(~_for_limits()), trusted(labels), max_bytes)
-    found = probabilities(count_grams(sample.select("text").repartition(COUNT_TASKS), order).checkpoint(), order).toArrow()
-    n, gram, p, back = (found[c].to_numpy() for c in ("n", "gram", "p", "back"))
-    values = np.stack([np.where(np.isnan(p), 2, np.log(np.where(np.isnan(p), 1, p))), np.log(np.where(np.isnan(back), 1, back))], 1)
-    return Model([Table(gram[n == k], values[n == k]) for k in range(order + 1)])
+    ensure_checkpoint_dir(docs.sparkSession)
+    ids = trusted(labels).select("doc_id")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    texts = docs.where(~_for_limits() & (F.octet_length("text") > 0)).select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    counts = count_grams(texts, order).checkpoint()
+    stored = probabilities(counts, order).checkpoint()
+    if stored.count() <= held_grams:
+        return Model(_tables(stored, order))
+    share = max(0.0, 1 - held_grams / counts.count())
+    rare = counts.agg(F.percentile_approx("c", share, 10_000)).first()[0]
+    frequent = stored.where(F.col("n") == order).join(counts.where(F.col("c") > rare), "gram", "left_semi")
+    return Model(_tables(frequent, order), False, stored)
+
+
+def look_up(asked: DataFrame, stored: DataFrame, order: int) -> DataFrame:
+    """gram and value: what ``Model.log_probabilities`` says of different n-grams, found by joins."""
+    if order == 0:
+        return asked.select("gram", F.lit(-float(np.log(256))).alias("value"))
+    own = stored.where((F.col("n") == order) & F.col("p").isNotNull()).select("gram", "p")
+    found = asked.join(own, "gram", "left").checkpoint()
+    tail = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
+    left = found.where("p is null").select("gram", F.shiftright("gram", 8).alias("context"), tail.alias("tail"))
+    shares = stored.where(F.col("n") == order - 1).select(F.col("gram").alias("context"), "back")
+    shorter = look_up(left.select(F.col("tail").alias("gram")).distinct(), stored, order - 1).withColumnRenamed("gram", "tail")
+    backed_off = left.join(shares, "context", "left").join(shorter, "tail")
+    return found.where("p is not null").select("gram", F.log("p").alias("value")).unionByName(
+        backed_off.select("gram", (F.coalesce(F.log("back"), F.lit(0.0)) + F.col("value")).alias("value"))
+    )
 
 
 def trusted(labels: DataFrame) -> DataFrame:
@@ -207,19 +267,47 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     Columns that already have these names are replaced.  A null or empty text has 0 of both.
     """
-    docs = docs.drop("log_probability", "text_bytes")
-    schema = W.schema_with(docs, "log_probability double, text_bytes long")
+    docs, held = docs.drop("log_probability", "text_bytes"), replace(model, stored=None)
+    if not held.whole:
+        docs = docs.withColumn("_rh_text", F.xxhash64("text"))
+    added = ["log_probability", "text_bytes", "_rh_left"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, bounds = W.utf8_columns(batch["text"])
-            sums = [np.zeros(0)]
+            sums = [(np.zeros(0), np.zeros(0))]
             for row, last in W.row_blocks(bounds):
-                sums.append(model.per_text(raw[bounds[row] : bounds[last]], bounds[row : last + 1] - bounds[row]))
-            added = [pa.array(np.concatenate(sums)), pa.array(np.diff(bounds))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "log_probability", "text_bytes"])
+                sums.append(held.per_text(raw[bounds[row] : bounds[last]], bounds[row : last + 1] - bounds[row]))
+            known, left = (np.concatenate(x) for x in zip(*sums, strict=True))
+            columns = pa.array(known), pa.array(np.diff(bounds)), pa.array(left)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
+
+    scored = docs.mapInArrow(W.tidy(run), W.schema_with(docs, "log_probability double, text_bytes long, _rh_left double"))
+    if held.whole:
+        return scored.drop("_rh_left")
+    #: A mean for each different text, since copies of a text add up here.
+    rest = scored.join(_means_left_out(docs, held, model.stored), "_rh_text", "left")
+    total = F.col("log_probability") + F.coalesce(F.col("_rh_left") * F.col("_rh_mean"), F.lit(0.0))
+    return rest.withColumn("log_probability", total).select(*[c for c in scored.columns if not c.startswith("_rh_")])
+
+
+def _means_left_out(docs: DataFrame, held: Model, stored: DataFrame) -> DataFrame:
+    """_rh_text and _rh_mean, the mean log probability of the bytes that ``held`` leaves out of a text."""
 
-    return docs.mapInArrow(W.tidy(run), schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw, bounds = W.utf8_columns(batch["text"])
+            for row, last in W.row_blocks(bounds):
+                text, grams, counts = held.left_out(raw[bounds[row] : bounds[last]], bounds[row : last + 1] - bounds[row])
+                keys = batch["_rh_text"].take(pa.array(row + text))
+                yield pa.RecordBatch.from_arrays([keys, pa.array(grams), pa.array(counts.astype(np.int32))], ["_rh_text", "gram", "c"])
+
+    spark = docs.sparkSession
+    path = f"{run_folder(spark, 'rare-n-grams')}/rows"
+    docs.select("_rh_text", "text").mapInArrow(W.tidy(run), "_rh_text long, gram long, c int").write.parquet(path)
+    rows = spark.read.parquet(path)
+    values = look_up(rows.select("gram").distinct(), stored, held.order)
+    return rows.join(values, "gram").groupBy("_rh_text").agg((F.sum(F.col("c") * F.col("value")) / F.sum("c")).alias("_rh_mean"))
 
 
 def limits(scored: DataFrame, quantiles: tuple[float, float] = QUANTILES) -> DataFrame:

@@ -184,6 +184,27 @@ def test_ngram_probabilities_sum_to_one_and_odd_text_is_refused(spark, docs, row
     assert kneser_ney.judge(none, labels, model).count() == 0
 
 
+def test_all_good_text_is_learnt_whatever_tasks_can_hold(spark, docs, none):
+    #: Made-up texts of 45 MB in all, each with n-grams of its own.
+    long = spark.range(1000, 1064).select("id", F.repeat(F.concat(F.lit("w"), "id", F.lit(" ")), 120_000), F.lit("en"), F.lit("s"))
+    made_up = docs.union(long)
+    labels = made_up.select("doc_id", F.lit(1).alias("quality"))
+    learnt = made_up.where(~kneser_ney._for_limits()).join(labels.distinct(), "doc_id", "left_semi")
+    whole = kneser_ney.fit(made_up, labels)
+    parted = kneser_ney.fit(made_up, labels, 3000)
+    grams = kneser_ney.count_grams(learnt.where("text is not null")).count()
+    assert whole.whole and len(whole.tables[5].keys[whole.tables[5].keys >= 0]) == grams
+    assert not parted.whole and 0 < (parted.tables[5].keys >= 0).sum() <= 3300
+    unseen = spark.createDataFrame([(None, "Wörter 0x7F$$ qqzz " * 9, None, None)] * 2, SCHEMA)
+    sums = [
+        sorted((r["text_bytes"], r["log_probability"]) for r in kneser_ney.score(docs.union(unseen), m).select("text_bytes", "log_probability").collect())
+        for m in (whole, parted)
+    ]
+    assert len(sums[0]) == len(sums[1]) == docs.count() + 2
+    np.testing.assert_allclose(sums[1], sums[0], rtol=1e-4)
+    assert kneser_ney.score(none, parted).count() == 0
+
+
 def test_a_rare_language_is_judged_around_its_own_middle(spark):
     rng, scored = random.Random(2), []
     for lang, n, middle in (("en", 3000, 1.0), ("few", 5, 2.0), ("under", 49, 2.0), ("over", 51, 2.0)):
