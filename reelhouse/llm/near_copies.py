@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import words as W
 from reelhouse.operators.ids import run_folder
+from reelhouse.session import batches_of
 
 SHINGLE = 5
 PERCENT = 80
@@ -37,6 +38,8 @@ PART_TOKENS = 2 << 20  # that meet in one task
 STAR_ROUNDS = 3
 PARTNERS = 8  # sets that each set is compared with in one round; the last step has no limit
 BROADCAST_BYTES = 48 << 20
+BLOCK_BYTES = 1 << 18  # of text that become sets at once; their arrays take many times as much
+BATCH_ROWS = 1000  # that a task hands to Python at once: texts, or pairs of sets with their tokens
 
 _ENTRY = np.dtype([("key", "<i8"), ("size", "<u4"), ("count", "<u4")])
 
@@ -79,7 +82,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in W.blocks(batch["text"]):
+            for block in W.blocks(batch["text"], BLOCK_BYTES):
                 tokens, bounds = shingle_sets(block)
                 ids = [batch[c].slice(block.first, block.n) for c in ("doc_id", "text_key")]
                 yield pa.RecordBatch.from_arrays(
@@ -147,7 +150,7 @@ def shared_tokens(docs: DataFrame, parts: int, percent: int = PERCENT) -> DataFr
             return _pack(entries, tokens[order], _TOKEN_BYTES, part[first], parts)
 
         for batch in batches:
-            for block in W.blocks(batch["text"]):
+            for block in W.blocks(batch["text"], BLOCK_BYTES):
                 tokens, bounds = shingle_sets(block)
                 keys = set_keys(tokens, bounds)
                 _, first = np.unique(keys, return_index=True)
@@ -336,11 +339,12 @@ def link(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Repeated rows, and rows without a doc_id, take part like all others.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-copies")
-    describe_sets(docs).write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
-    parts = 1 + (rows.agg(F.sum("n_shingles")).first()[0] or 0) // PART_TOKENS
-    shared_tokens(docs, parts, percent).write.parquet(f"{folder}/sets")
-    groups = link_sets(spark.read.parquet(f"{folder}/sets"), percent)
+    with batches_of(spark, BATCH_ROWS):
+        describe_sets(docs).write.parquet(f"{folder}/rows")
+        rows = spark.read.parquet(f"{folder}/rows")
+        parts = 1 + (rows.agg(F.sum("n_shingles")).first()[0] or 0) // PART_TOKENS
+        shared_tokens(docs, parts, percent).write.parquet(f"{folder}/sets")
+        groups = link_sets(spark.read.parquet(f"{folder}/sets"), percent)
     sets = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least"))
     sets = sets.join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
     least = sets.groupBy("group").agg(F.min("least").alias("component_id"))

@@ -48,7 +48,7 @@ def _power_table(base: int, size: int) -> np.ndarray:
     """base**0 .. base**(size-1) modulo 2**64, kept for the next block."""
     table = _powers.get(base)
     if table is None or len(table) < size:
-        steps = np.full(max(size, BLOCK_BYTES + 4096), base, dtype=np.uint64)
+        steps = np.full(1 << size.bit_length(), base, dtype=np.uint64)
         steps[0] = 1
         table = np.cumprod(steps, dtype=np.uint64)
         if size <= 2 * BLOCK_BYTES:

@@ -20,6 +20,9 @@ jobs rely on, for local runs and tests:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
@@ -61,3 +64,19 @@ def local_session(
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
         spark.sparkContext.setCheckpointDir(configured or checkpoint_dir)
     return spark
+
+
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs that start inside hand at most ``rows`` rows at once to Python.
+
+    A batch is held several times over, by Spark and by Python, so long rows need short batches.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    known = int(before)
+    spark.conf.set(name, min(rows, known) if known > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
