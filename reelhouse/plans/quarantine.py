@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.loading import put_runs, read_runs, runs_in
+from reelhouse.operators.loading import kept, put_runs, read_runs, runs_in
 from reelhouse.sources.schemas import RUN_SCHEMAS, SCHEMAS
 
 MONTH = "yyyy-MM"
@@ -28,27 +28,28 @@ def load_months(memberships: DataFrame, downloads: DataFrame, listings: DataFram
     the downloads that waited after each load, by its last month.  Only one load may run at a time.
     """
     spark, base = downloads.sparkSession, out_dir.rstrip("/")
-    due = sorted({*runs_in(memberships), *runs_in(downloads)})
-    if not due:
-        return
-    put_runs({f"{base}/membership": memberships.select(*SCHEMAS["membership"].fieldNames(), "load_batch")})
-    known = read_runs(spark, f"{base}/membership", SCHEMAS["membership"]).where(F.col("load_batch") <= due[-1])
-    begun = known.groupBy("membership_id").agg(F.min("load_batch").alias("begun"))
-    waiting = read_runs(spark, f"{base}/waiting", RUN_SCHEMAS["waiting"])
-    before = max((run for run in runs_in(waiting) if run < due[0]), default=None)
     columns = SCHEMAS["download_episode"].fieldNames()
-    new = downloads.dropDuplicates(["download_episode_id"]).select(*columns, F.col("load_batch").alias("arrived"))
-    taken = new.unionByName(waiting.where(F.col("load_batch") == F.lit(before)).select(*columns, "arrived"))
-    listed = listings.select("platform_episode_id", F.lit(True).alias("listed")).distinct()
-    placed = taken.join(begun, "membership_id", "left").join(listed, "platform_episode_id", "left").select(
-        *columns, "arrived",
-        F.when(F.col("begun").isNull(), "membership").when(F.col("listed").isNull(), "listing").alias("waiting_for"),
-        F.greatest("arrived", "begun", F.lit(due[0])).alias("loaded"),
-    )
-    put_runs({
-        f"{base}/download_episode": placed.where("waiting_for is null").select(*columns, "arrived", F.col("loaded").alias("load_batch")),
-        f"{base}/waiting": placed.where("waiting_for is not null").select(*columns, "arrived", "waiting_for", F.lit(due[-1]).alias("load_batch")),
-    })
+    with kept(downloads.dropDuplicates(["download_episode_id"]).select(*columns, "load_batch")) as new:
+        due = sorted({*runs_in(memberships), *runs_in(new)})
+        if not due:
+            return
+        put_runs({f"{base}/membership": memberships.select(*SCHEMAS["membership"].fieldNames(), "load_batch")})
+        known = read_runs(spark, f"{base}/membership", SCHEMAS["membership"]).where(F.col("load_batch") <= due[-1])
+        begun = known.groupBy("membership_id").agg(F.min("load_batch").alias("begun"))
+        waiting = read_runs(spark, f"{base}/waiting", RUN_SCHEMAS["waiting"])
+        before = max((run for run in runs_in(waiting) if run < due[0]), default=None)
+        still = waiting.where(F.col("load_batch") == F.lit(before)).select(*columns, "arrived")
+        taken = new.select(*columns, F.col("load_batch").alias("arrived")).unionByName(still)
+        listed = listings.select("platform_episode_id", F.lit(True).alias("listed")).distinct()
+        decided = taken.join(begun, "membership_id", "left").join(listed, "platform_episode_id", "left").select(
+            *columns, "arrived",
+            F.when(F.col("begun").isNull(), "membership").when(F.col("listed").isNull(), "listing").alias("waiting_for"),
+            F.greatest("arrived", "begun", F.lit(due[0])).alias("loaded"),
+        )
+        with kept(decided) as placed:
+            # ``waiting`` comes last: Spark drops kept rows once a table that they were read from is written.
+            put_runs({f"{base}/download_episode": placed.where("waiting_for is null").select(*columns, "arrived", F.col("loaded").alias("load_batch"))})
+            put_runs({f"{base}/waiting": placed.where("waiting_for is not null").select(*columns, "arrived", "waiting_for", F.lit(due[-1]).alias("load_batch"))})
 
 
 def arrivals(spark, out_dir: str) -> DataFrame:

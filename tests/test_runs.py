@@ -143,6 +143,27 @@ def test_waiting_downloads_load_once_their_membership_is_stored(spark, out):
     assert sorted(loaded) == [1, 2, 3, 6]
 
 
+def test_a_load_computes_each_download_once(spark, out):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    # Made up: every other download names no membership and waits, and download 0 is delivered twice.
+    rows = spark.range(100).union(spark.range(1)).selectExpr(
+        "id as download_episode_id", "1L as platform_episode_id", "nullif(id % 2, 0) as membership_id", "timestamp_ntz'2024-01-05' as download_date_time", "'2024-01' as load_batch"
+    )
+    memberships = spark.createDataFrame([(1, 1, None, None, None, dt.date(2024, 1, 1), None)], SCHEMAS["membership"]).withColumn("load_batch", F.lit("2024-01"))
+    listings = spark.createDataFrame([(1,)], "platform_episode_id long")
+    quarantine.load_months(memberships, rows.mapInArrow(counted, rows.schema), listings, out)
+    assert computed.value == 101
+    quarantine.load_months(memberships.limit(0), rows.limit(0), listings, out)
+    states = quarantine.arrivals(spark, out).groupBy("waiting_for").count().collect()
+    assert {r[0]: r[1] for r in states} == {None: 50, "membership": 50}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_violations_counted_by_batch_equal_an_audit(spark, out, scale):
     db = open_tables(spark, sf_dir(scale))
