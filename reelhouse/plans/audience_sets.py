@@ -39,12 +39,12 @@ def viewer_sets(db: Tables, by: Sequence[str]) -> DataFrame:
     fact = db.download_episode.select("platform_episode_id", "membership_id", "download_episode_id")
     tasks = 1 + fact.count() // TASK_ROWS
     downloads = (
-        fact.repartition(tasks, "download_episode_id").distinct()
+        fact.repartition(tasks, "platform_episode_id", "membership_id").distinct()  # counted where they are
         .groupBy("platform_episode_id", "membership_id").agg(F.count("*").alias("downloads"))
     )
     any_genre = F.array(F.lit(None).cast("long"))
     return (
-        downloads.join(shown.hint("shuffle_hash"), "platform_episode_id").join(people.hint("shuffle_hash"), "membership_id")
+        downloads.join(people.hint("shuffle_hash"), "membership_id").join(shown.hint("shuffle_hash"), "platform_episode_id")
         .repartitionByRange(tasks, "customer_id")  # neighbouring viewers share bitmaps
         .groupBy(*by, "genres", "customer_id").agg(F.sum("downloads").alias("downloads"))
         .withColumn("genre_id", F.explode(F.concat(any_genre, F.coalesce("genres", F.array().cast("array<bigint>")))))

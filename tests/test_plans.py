@@ -60,3 +60,10 @@ def test_tasks_of_viewer_sets_follow_the_number_of_downloads(spark, monkeypatch)
     tasks = 1 + db.download_episode.count() // 1000
     plan = _plan(audience_sets.viewer_sets(db, audience_sets.CUBE))
     assert tasks > 1 and plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
+
+
+def test_viewer_sets_count_downloads_in_the_tasks_that_drop_repeats(spark, monkeypatch):
+    monkeypatch.setattr(audience_sets, "TASK_ROWS", 1000)
+    plan = _plan(audience_sets.viewer_sets(open_tables(spark, sf_dir("sf0.001")), audience_sets.CUBE))
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(platform_episode_id" in line and "membership_id" in line]
+    assert len(dealt) == 1 and "REPARTITION_BY_NUM" in dealt[0]
