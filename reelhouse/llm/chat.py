@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,12 @@ class Codec:
         return self.encoder.codec.decode_bytes(ids).decode("utf-8")
 
 
+def views(lists: pa.ListArray) -> list[np.ndarray]:
+    """The values of each list, without a Python object for every id."""
+    values, at = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+    return [values[a:b] for a, b in pairwise(at)]
+
+
 def encode_turns(conversations: DataFrame, vocabulary) -> DataFrame:
     """conv_id, turn, role, text, role_ids and text_ids of every row, each part encoded alone."""
 
@@ -71,11 +78,12 @@ def assemble(codec: Codec, turns: list[dict], trained_role: str) -> tuple[np.nda
     Each part's place is a prefix sum of the lengths before it, and so is the mask: +1
     where a trained text begins, -1 behind its end, summed from left to right.
     """
+    start, shut, end = (np.array([i], np.int32) for i in (codec.open, codec.shut, codec.end))
     parts = []
     for turn in turns:
-        parts += [[codec.open], turn["role_ids"], [codec.shut], turn["text_ids"], [codec.end]]
+        parts += [start, turn["role_ids"], shut, turn["text_ids"], end]
     ends = np.cumsum([len(p) for p in parts])
-    ids = np.fromiter((i for p in parts for i in p), np.int32, int(ends[-1]) if parts else 0)
+    ids = np.concatenate([np.empty(0, np.int32), *parts])
     steps = np.zeros(len(ids) + 1, np.int32)
     for k, turn in enumerate(turns):
         if turn["role"] == trained_role:
@@ -99,7 +107,10 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str, trained_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(vocabulary)
         for batch in batches:
-            made = [assemble(codec, turns.as_py(), trained_role) for turns in batch["turns"]]
+            stored = batch["turns"].values
+            columns = stored.field("role").to_pylist(), views(stored.field("role_ids")), views(stored.field("text_ids"))
+            turns = [{"role": role, "role_ids": role_ids, "text_ids": text_ids} for role, role_ids, text_ids in zip(*columns, strict=True)]
+            made = [assemble(codec, turns[a:b], trained_role) for a, b in pairwise(batch["turns"].offsets.to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["conv_id"],
@@ -121,8 +132,7 @@ def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
         codec = Codec(vocabulary)
         for batch in batches:
             rows = []
-            for conv, ids, mask in zip(batch["conv_id"], batch["input_ids"], batch["loss_mask"], strict=True):
-                ids, mask = np.array(ids.as_py(), np.int64), np.array(mask.as_py(), bool)
+            for conv, ids, mask in zip(batch["conv_id"], views(batch["input_ids"]), views(batch["loss_mask"]), strict=True):
                 marks = np.flatnonzero(ids >= codec.first)
                 between = [codec.decode(p[1:].tolist()) for p in np.split(ids, marks)[1:]]
                 turns = [{"role": unescape(r), "text": unescape(t)} for r, t in zip(between[::3], between[1::3], strict=True)]

@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -58,13 +59,21 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], special: dict[str, int] | None = None) -> None:
         import tiktoken
 
-        self.special = special or {}
+        self.ranks, self.special = ranks, special or {}
         self.codec = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
-        self.one_piece = tiktoken.Encoding("piece", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.cut = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
 
+    @cached_property
+    def one_piece(self):
+        """The vocabulary for runs that are a piece by themselves; most inputs have none."""
+        import tiktoken
+
+        return tiktoken.Encoding("piece", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``, special strings in it as their own ids."""
+        if not self.special:
+            return self._plain(text)
         if not _BLANKS.search(text):
             return self.codec.encode(text, allowed_special=set(self.special), disallowed_special=())
         ids, at = [], 0

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reelhouse.llm import chat
+from reelhouse.llm import chat, token_counts
 
 
 @given(st.lists(st.sampled_from(["<", "/s>", "</s>", "\\", "[INST]", "[/INST]", "[", "x"])).map("".join))
@@ -35,3 +36,15 @@ def test_turns_and_trained_texts_read_back(spark):
         assert [tuple(t) for t in found[conv]["turns"]] == [t[1:] for t in turns]
         assert "".join(found[conv]["trained"]) == "".join(t[2] for t in turns if t[1] == "assistant")
     assert chat.format_conversations(spark.createDataFrame([], schema), path).count() == 0
+
+
+def test_views_equal_their_lists_also_in_a_slice():
+    for lists in (pa.array([[1, 2], [], [3], [4, 5, 6]], pa.list_(pa.int32())), pa.array([[True], [], [False, True], [True]], pa.list_(pa.bool_()))):
+        for part in (lists, lists.slice(1, 2), lists.slice(4)):
+            assert [v.tolist() for v in chat.views(part)] == part.to_pylist()
+
+
+def test_only_long_runs_of_blanks_need_a_second_vocabulary():
+    encoder = token_counts.Encoder({bytes([b]): b for b in range(256)})
+    assert encoder.encode("a  b") == list(b"a  b") and "one_piece" not in vars(encoder)
+    assert encoder.encode("a" + " " * 10_001 + "b") == list(b"a" + b" " * 10_001 + b"b") and "one_piece" in vars(encoder)
